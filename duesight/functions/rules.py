@@ -30,8 +30,11 @@ BOUNCED_WORDS = ("BOUNCE", "RETURN", "NSF", "BOUNCED")
 ALLOWED_LOAN_STATUSES = ("ACTIVE", "CLOSED", "NPA", "WRITTEN_OFF")
 
 
-def days_past_due(status: str | Column, due: str | Column, as_of: dt.date) -> Column:
-    """0 for a closed loan or one without a due date, else days since due, never negative."""
+def days_past_due(status: str | Column, due: str | Column, as_of: dt.date | Column) -> Column:
+    """0 for a closed loan or one without a due date, else days since due, never negative.
+
+    ``as_of`` is a date or a date column (one clock per row, as in month-end snapshots).
+    """
     status, due = col_(status), col_(due)
     late = F.greatest(F.datediff(F.lit(as_of), due), F.lit(0))
     return (

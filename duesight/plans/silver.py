@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duesight.functions import (
@@ -66,8 +66,13 @@ def _present(df: DataFrame, name: str):
     return F.col(name) if name in df.columns else F.lit(None).cast("string")
 
 
-def loan_fields(feed: DataFrame, as_of_date: dt.date = DEFAULT_AS_OF_DATE) -> DataFrame:
-    """Parse loan versions and derive delinquency; one output row per input row."""
+def loan_fields(
+    feed: DataFrame, as_of_date: dt.date | Column = DEFAULT_AS_OF_DATE, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Parse loan versions and derive delinquency; one output row per input row.
+
+    ``keep`` names further input columns to carry through unchanged.
+    """
 
     def money(c: str):
         return F.coalesce(to_decimal(_present(feed, c)), F.lit(0).cast("decimal(15,2)"))
@@ -90,6 +95,7 @@ def loan_fields(feed: DataFrame, as_of_date: dt.date = DEFAULT_AS_OF_DATE) -> Da
         to_iso_date(_present(feed, "disbursement_date")).alias("disbursement_date"),
         total_paid.alias("total_paid"),
         F.col("_etl_loaded_at"),
+        *[F.col(c) for c in keep],
     )
     dpd = days_past_due("loan_status", "due_date", as_of_date)
     return (
@@ -100,7 +106,7 @@ def loan_fields(feed: DataFrame, as_of_date: dt.date = DEFAULT_AS_OF_DATE) -> Da
             "overdue_amount",
             (F.col("principal_amount") - F.coalesce("total_paid", F.lit(0))).cast("decimal(15,2)"),
         )
-        .select(*LOANS_COLUMNS)
+        .select(*LOANS_COLUMNS, *keep)
     )
 
 
@@ -157,8 +163,11 @@ def calls_analyzed(call_feed: DataFrame, hot_rows: int | None = None) -> DataFra
     return number_attempts(call_fields(latest), hot_rows).select(*CALLS_COLUMNS)
 
 
-def payment_fields(feed: DataFrame) -> DataFrame:
-    """Parse payment versions (no EMI yet); one output row per input row."""
+def payment_fields(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Parse payment versions (no EMI yet); one output row per input row.
+
+    ``keep`` names further raw columns of the same version to carry along.
+    """
     return feed.select(
         F.col("payment_id"),
         blank_as_null("loan_id").alias("loan_id"),
@@ -167,6 +176,7 @@ def payment_fields(feed: DataFrame) -> DataFrame:
         to_iso_date(_present(feed, "payment_date")).alias("payment_date"),
         payment_status(_present(feed, "payment_status")).alias("payment_status"),
         F.col("_etl_loaded_at"),
+        *[_present(feed, c).alias(c) for c in keep],
     )
 
 
@@ -181,10 +191,10 @@ def with_instalment(payments: DataFrame, loans: DataFrame) -> DataFrame:
     )
 
 
-def payments_clean(payment_feed: DataFrame, loans: DataFrame) -> DataFrame:
+def payments_clean(payment_feed: DataFrame, loans: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Latest version of each payment with amount, date, EMI, status and payment measures."""
     latest = latest_version(payment_feed, ["payment_id"], VERSION_ORDER)
-    return with_instalment(payment_fields(latest), loans).select(*PAYMENTS_COLUMNS)
+    return with_instalment(payment_fields(latest, keep), loans).select(*PAYMENTS_COLUMNS, *keep)
 
 
 def message_fields(feed: DataFrame) -> DataFrame:
