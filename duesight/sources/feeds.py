@@ -139,7 +139,7 @@ def merge_aliases(df: DataFrame, spec: FeedSpec) -> DataFrame:
         value = F.col(present[-1])
         for c in reversed(present[:-1]):
             value = F.when(~is_blank(c), F.col(c)).otherwise(value)
-        out = out.drop(*[c for c in present if c != canonical]).withColumn(canonical, value)
+        out = out.withColumn(canonical, value).drop(*[c for c in present if c != canonical])
     return out
 
 
