@@ -29,6 +29,8 @@ from duesight.plans.silver import (
     DEFAULT_AS_OF,
     VERSION_ORDER,
     build_silver,
+    latest_feed_version,
+    row_text,
     loan_fields,
     loans_clean,
     messages_clean,
@@ -185,7 +187,7 @@ def zulu_date(c: str):
 
 def latest_reminders(tts_feed: DataFrame) -> DataFrame:
     """One row per reminder: the latest load of each tts id (repeats are reloads)."""
-    return latest_version(tts_feed, ["tts_id"], ["ingested_at", "source_file"])
+    return latest_version(tts_feed, ["tts_id"], ["ingested_at", "source_file", row_text(tts_feed)])
 
 
 def tts_delivery_summary(tts_feed: DataFrame) -> DataFrame:
@@ -288,7 +290,7 @@ def bucket_roll_rates(loan_feed: DataFrame, month_ends: Sequence[dt.date] = QUAR
     )
     eligible = F.filter(closes, lambda x: F.col("_etl_loaded_at") <= x["close"])
     tagged = loan_feed.withColumn("_end", F.explode(eligible)).withColumn("month_end", F.col("_end.month_end")).drop("_end")
-    states = latest_version(tagged, ["loan_id", "month_end"], VERSION_ORDER)
+    states = latest_version(tagged, ["loan_id", "month_end"], [*VERSION_ORDER, row_text(loan_feed)])
     buckets = loan_fields(states, F.col("month_end"), keep=("month_end",)).select(
         "loan_id", "month_end", "loan_aging_bucket"
     )
@@ -385,7 +387,7 @@ def tts_delivery_summary_query(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def customer_contact_counts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    latest = latest_version(read_feed(spark, tables_dir, "calls"), ["call_id"], VERSION_ORDER)
+    latest = latest_feed_version(read_feed(spark, tables_dir, "calls"), "call_id")
     calls = latest.select("customer_id", to_utc_timestamp("call_start_time").alias("call_start_time"))
     messages = messages_clean(read_feed(spark, tables_dir, "messages"))
     return customer_contact_counts(calls, messages, read_feed(spark, tables_dir, "tts"))

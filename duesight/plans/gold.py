@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from duesight.functions import followup_due, is_blank, ratio_pct, strip, utc_date
 from duesight.operators.latest import latest_version
 from duesight.operators.sizing import bounded_broadcast
-from duesight.plans.silver import DEFAULT_AS_OF, DEFAULT_AS_OF_DATE, build_silver
+from duesight.plans.silver import DEFAULT_AS_OF, DEFAULT_AS_OF_DATE, build_silver, latest_feed_version
 from duesight.sources import store
 from duesight.sources.tables import read_feed, read_table
 
@@ -473,10 +473,8 @@ def borrower_matched_worklist_query(spark: SparkSession, tables_dir: str) -> Dat
 
 def calls_with_customer(spark: SparkSession, tables_dir: str, calls: DataFrame) -> DataFrame:
     """Silver calls with the customer id of the same latest version of the call."""
-    from duesight.plans.silver import VERSION_ORDER
-
     feed = read_feed(spark, tables_dir, "calls")
-    latest = latest_version(feed, ["call_id"], VERSION_ORDER).select(
+    latest = latest_feed_version(feed, "call_id").select(
         "call_id", F.when(~is_blank("customer_id"), F.col("customer_id")).alias("customer_id")
     )
     return calls.join(latest, "call_id", "left")

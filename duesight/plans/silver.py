@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from duesight.functions import (
     aging_bucket,
@@ -61,6 +62,21 @@ MESSAGES_COLUMNS = [
 ]
 
 
+def row_text(df: DataFrame) -> Column:
+    """All text fields of a row joined: the last tie-break between versions sharing every stamp.
+
+    Such ties are rare replays; breaking them by content makes the chosen
+    version independent of partitioning and file order.
+    """
+    text = [F.col(f.name) for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    return F.concat_ws("\u0001", *text)
+
+
+def latest_feed_version(feed: DataFrame, key: str) -> DataFrame:
+    """The current version of each key of a feed."""
+    return latest_version(feed, [key], [*VERSION_ORDER, row_text(feed)])
+
+
 def _present(df: DataFrame, name: str):
     """The column if the feed has it, else a typed NULL (feeds may omit optional fields)."""
     return F.col(name) if name in df.columns else F.lit(None).cast("string")
@@ -112,7 +128,7 @@ def loan_fields(
 
 def loans_clean(loan_feed: DataFrame, as_of_date: dt.date = DEFAULT_AS_OF_DATE) -> DataFrame:
     """Latest version of each loan with parsed fields, DPD, bucket, NPA flag and overdue amount."""
-    latest = latest_version(loan_feed, ["loan_id"], VERSION_ORDER)
+    latest = latest_feed_version(loan_feed, "loan_id")
     return loan_fields(latest, as_of_date)
 
 
@@ -159,7 +175,7 @@ def number_attempts(calls: DataFrame, hot_rows: int | None = None) -> DataFrame:
 
 def calls_analyzed(call_feed: DataFrame, hot_rows: int | None = None) -> DataFrame:
     """Latest version of each call, parsed, with success, contact-hour check and attempt number."""
-    latest = latest_version(call_feed, ["call_id"], VERSION_ORDER)
+    latest = latest_feed_version(call_feed, "call_id")
     return number_attempts(call_fields(latest), hot_rows).select(*CALLS_COLUMNS)
 
 
@@ -193,7 +209,7 @@ def with_instalment(payments: DataFrame, loans: DataFrame) -> DataFrame:
 
 def payments_clean(payment_feed: DataFrame, loans: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Latest version of each payment with amount, date, EMI, status and payment measures."""
-    latest = latest_version(payment_feed, ["payment_id"], VERSION_ORDER)
+    latest = latest_feed_version(payment_feed, "payment_id")
     return with_instalment(payment_fields(latest, keep), loans).select(*PAYMENTS_COLUMNS, *keep)
 
 
@@ -223,7 +239,7 @@ def message_fields(feed: DataFrame) -> DataFrame:
 
 def messages_clean(message_feed: DataFrame) -> DataFrame:
     """Latest version of each message with channel, send time, delivery status and body."""
-    latest = latest_version(message_feed, ["message_id"], VERSION_ORDER)
+    latest = latest_feed_version(message_feed, "message_id")
     return message_fields(latest).select(*MESSAGES_COLUMNS)
 
 
