@@ -22,6 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 WORKSPACE_NAME = "duesight"
 COMMITTED = "_committed"
+# Optional runtime setting: a sub-folder that keeps environments sharing one
+# checkpoint folder apart (for example staging and production, or test cases).
+NAMESPACE_CONF = "spark.duesight.namespace"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -38,7 +41,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def workspace(spark: SparkSession, *parts: str) -> str:
     """A path under the shared workspace, e.g. ``workspace(spark, 'silver', 'loans')``."""
-    return "/".join([checkpoint_root(spark), WORKSPACE_NAME, *parts])
+    namespace = spark.conf.get(NAMESPACE_CONF, None)
+    base = [checkpoint_root(spark), WORKSPACE_NAME] + ([namespace] if namespace else [])
+    return "/".join([*base, *parts])
 
 
 def new_version_name() -> str:
