@@ -62,7 +62,7 @@ def _utc_date(ts: str) -> str:
     return f"CAST(DATE '1970-01-01' + CAST(floor(epoch({ts}) / 86400) AS INTEGER) AS DATE)"
 
 
-# Text columns of each feed, in table order: the last tie-break between equal versions.
+# Short text columns of each feed, in table order: the last tie-break between equal versions.
 TEXT_COLUMNS = {
     "loan_feed": ("loan_id", "borrower_id", "lender_id", "principal_amount", "emi_amount", "tenure_months",
                   "interest_rate", "loan_status", "due_date", "next_due_date", "disbursement_date",
@@ -70,7 +70,7 @@ TEXT_COLUMNS = {
     "payment_feed": ("payment_id", "loan_id", "customer_id", "amount", "payment_date", "payment_method",
                      "transaction_id", "payment_status", "gateway_status", "status", "source_file"),
     "call_feed": ("call_id", "loan_id", "customer_id", "agent_id", "call_start_time", "call_end_time",
-                  "call_duration_sec", "duration_seconds", "call_status", "transcript", "phone_number",
+                  "call_duration_sec", "duration_seconds", "call_status", "phone_number",
                   "call_direction", "source_file"),
     "tts_feed": ("tts_id", "customer_id", "message_text", "language", "delivery_time", "status", "source_file"),
     "message_feed": ("message_id", "customer_id", "loan_id", "channel", "message_text", "message_body",
@@ -158,7 +158,7 @@ CALLS_CTE = f"""
 call_latest AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY call_id
-      ORDER BY {_latest_order('call_feed')}) AS rn
+      ORDER BY {_latest_order('call_feed')}, transcript DESC NULLS LAST) AS rn
     FROM call_feed) WHERE rn = 1
 ),
 call_parsed AS (

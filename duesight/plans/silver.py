@@ -62,19 +62,34 @@ MESSAGES_COLUMNS = [
 ]
 
 
+# Free-text columns left out of the version tie-break: they are the widest
+# columns of their feeds, and reading them for every query that needs only
+# the current version's short fields would defeat column pruning.
+FREE_TEXT = ("transcript", "address", "notes")
+
+
 def row_text(df: DataFrame) -> Column:
-    """All text fields of a row joined: the last tie-break between versions sharing every stamp.
+    """The row's short text fields joined: the last tie-break between versions sharing every stamp.
 
     Such ties are rare replays; breaking them by content makes the chosen
     version independent of partitioning and file order.
     """
-    text = [F.col(f.name) for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    text = [
+        F.col(f.name)
+        for f in df.schema.fields
+        if isinstance(f.dataType, StringType) and f.name not in FREE_TEXT
+    ]
     return F.concat_ws("\u0001", *text)
 
 
-def latest_feed_version(feed: DataFrame, key: str) -> DataFrame:
-    """The current version of each key of a feed."""
-    return latest_version(feed, [key], [*VERSION_ORDER, row_text(feed)])
+def latest_feed_version(feed: DataFrame, key: str, free_text: tuple[str, ...] = ()) -> DataFrame:
+    """The current version of each key of a feed.
+
+    ``free_text`` names wide columns that the caller outputs; they break the
+    ties that remain after every short field.
+    """
+    extra = [c for c in free_text if c in feed.columns]
+    return latest_version(feed, [key], [*VERSION_ORDER, row_text(feed), *extra])
 
 
 def _present(df: DataFrame, name: str):
@@ -175,7 +190,7 @@ def number_attempts(calls: DataFrame, hot_rows: int | None = None) -> DataFrame:
 
 def calls_analyzed(call_feed: DataFrame, hot_rows: int | None = None) -> DataFrame:
     """Latest version of each call, parsed, with success, contact-hour check and attempt number."""
-    latest = latest_feed_version(call_feed, "call_id")
+    latest = latest_feed_version(call_feed, "call_id", free_text=("transcript",))
     return number_attempts(call_fields(latest), hot_rows).select(*CALLS_COLUMNS)
 
 
@@ -270,12 +285,31 @@ def publish_silver(spark: SparkSession, name: str, df: DataFrame, run_at: dt.dat
     return store.table(spark, "silver", name).write_and_read(stamped)
 
 
-def build_silver(spark: SparkSession, tables_dir: str, as_of_date: dt.date = DEFAULT_AS_OF_DATE) -> dict[str, DataFrame]:
-    """Silver frames for the four feeds (lazy, not written)."""
+def current_calls(call_feed: DataFrame) -> DataFrame:
+    """Latest version of each call, parsed, without attempt numbers.
+
+    What the marts and analyses need: numbering costs a shuffle of its own
+    and carries the transcript, so only silver itself computes it.
+    """
+    return call_fields(latest_feed_version(call_feed, "call_id")).drop("transcript")
+
+
+def build_silver(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of_date: dt.date = DEFAULT_AS_OF_DATE,
+    lean: bool = True,
+) -> dict[str, DataFrame]:
+    """Silver frames for the four feeds (lazy, not written).
+
+    With ``lean`` (the default for marts and analyses) calls come without
+    attempt numbers and transcripts; the silver jobs pass ``lean=False``.
+    """
     loans = loans_clean(read_feed(spark, tables_dir, "loans"), as_of_date)
+    calls_feed = read_feed(spark, tables_dir, "calls")
     return {
         "loans_clean": loans,
-        "calls_analyzed": calls_analyzed(read_feed(spark, tables_dir, "calls")),
+        "calls_analyzed": current_calls(calls_feed) if lean else calls_analyzed(calls_feed),
         "payments_clean": payments_clean(read_feed(spark, tables_dir, "payments"), loans),
         "messages_clean": messages_clean(read_feed(spark, tables_dir, "messages")),
     }
@@ -311,7 +345,7 @@ def messages_clean_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clustered_silver_layout_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish all four silver tables clustered by their sort keys; one row per table with its rows."""
-    frames = build_silver(spark, tables_dir)
+    frames = build_silver(spark, tables_dir, lean=False)
     rows = []
     for name, df in frames.items():
         published = publish_silver(spark, name, df)

@@ -17,7 +17,7 @@ def _silver(spark, d):
 FRAMES = {
     "loans_clean": lambda spark, d: _silver(spark, d)["loans_clean"],
     "payments_clean": lambda spark, d: _silver(spark, d)["payments_clean"],
-    "calls_analyzed": lambda spark, d: _silver(spark, d)["calls_analyzed"],
+    "calls_analyzed": lambda spark, d: silver.calls_analyzed(read_feed(spark, d, "calls")),
     "messages_clean": lambda spark, d: _silver(spark, d)["messages_clean"],
     "lender_portfolio_summary": lambda spark, d: gold.lender_portfolio_summary(
         _silver(spark, d)["loans_clean"], _silver(spark, d)["payments_clean"]
