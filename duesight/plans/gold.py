@@ -407,15 +407,11 @@ def publish_mart(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
 
     The lender and agent marts are replaced whole. The branch and HR marts
     are partitioned by report date and keep earlier dates: the new version is
-    the old rows of other dates plus the new rows.
+    the new rows plus the old rows of other dates.
     """
     t = store.table(spark, "gold", name)
     if name in ("manager_branch_summary", "hr_agent_performance_daily"):
-        if t.exists():
-            old = t.read().select(*df.columns)
-            dates = df.select("report_date").distinct()
-            df = old.join(dates, "report_date", "left_anti").select(*df.columns).unionByName(df)
-        return t.write_and_read(df, partition_by=["report_date"]).select(*df.columns)
+        return t.write_keeping_other(df, "report_date").select(*df.columns)
     return t.write_and_read(df).select(*df.columns)
 
 

@@ -97,6 +97,9 @@ class VersionedTable:
     def write(self, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as a new version and publish it; returns the version name."""
         version = new_version_name()
+        if partition_by:
+            # One task per partition value: one file per date or batch instead of one per task.
+            df = df.repartition(*partition_by)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -104,6 +107,26 @@ class VersionedTable:
         touch(self.spark, f"{self.path}/{COMMITTED}/{version}")
         return version
 
+    def write_keeping_other(self, df: DataFrame, partition_col: str) -> DataFrame:
+        """Publish ``df`` plus the current version's rows of ``partition_col`` values ``df`` lacks.
+
+        The new rows are written first and computed once; the values they
+        cover are read back from the written files, and only older rows of
+        other values are appended before the version is published.
+        """
+        previous = self.current_version()
+        version = new_version_name()
+        path = f"{self.path}/{version}"
+        df.repartition(partition_col).write.mode("errorifexists").partitionBy(partition_col).parquet(path)
+        written = self.spark.read.parquet(path)
+        if previous is not None:
+            old = self.spark.read.parquet(f"{self.path}/{previous}")
+            covered = written.select(partition_col).distinct()
+            kept = old.join(covered, partition_col, "left_anti").select(*written.columns)
+            kept.repartition(partition_col).write.mode("append").partitionBy(partition_col).parquet(path)
+        touch(self.spark, f"{self.path}/{COMMITTED}/{version}")
+        return self.spark.read.parquet(path)
+
     def write_and_read(self, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Publish ``df`` and return the published table; the read cuts the lineage."""
         version = self.write(df, partition_by)

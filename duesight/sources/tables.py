@@ -39,5 +39,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_feed(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
-    """Read a feed by its short name (``loans``, ``calls``, ...)."""
-    return read_table(spark, tables_dir, FEED_TABLES[feed])
+    """Read a feed by its short name (``loans``, ``calls``, ...).
+
+    A feed delivered as one large row group reads as a single split, which
+    would run all parsing in one task. When a read yields fewer splits than
+    the cluster's default parallelism, rows are hash-distributed on the feed
+    key (the layout the per-key version selection needs anyway, so no second
+    exchange follows). Large multi-file feeds already have more splits than
+    cores and are read as they are.
+    """
+    df = read_table(spark, tables_dir, FEED_TABLES[feed])
+    parallelism = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        df = df.repartition(parallelism, FEED_KEYS[feed])
+    return df
