@@ -24,6 +24,7 @@ from duesight.functions import (
 from duesight.functions.rules import ALLOWED_LOAN_STATUSES
 from duesight.operators.rules import ERROR, INFO, WARNING, Rule, flag_rows, repeated_key_flag
 from duesight.plans.silver import DEFAULT_AS_OF_DATE, build_silver
+from duesight.sources import store
 from duesight.sources.feeds import FEEDS, FeedSpec
 from duesight.sources.tables import read_feed, read_table
 
@@ -229,24 +230,54 @@ def missing_phone_warnings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------- per-file reports
 
+# Rule family of each row rule, the name reports and logs use.
+RULE_FAMILIES = {
+    "required": "blank_required_values",
+    "unique_key": "duplicate_key_rows",
+    "positive": "non_positive_amounts",
+    "range": "range_violations",
+    "date": "date_window_violations",
+    "allowed": "loan_status_domain",
+    "transcript_required": "completed_call_transcript",
+    "unknown_loan": "orphan_call_loans",
+    "warning": "missing_phone_warnings",
+}
+
+
+def rule_family(rule_name: str) -> str:
+    """The family of a row rule: 'required:loan_id' belongs to 'blank_required_values'."""
+    return RULE_FAMILIES[rule_name.split(":")[0]]
+
+
+def hits_column(rules: list[Rule]) -> F.Column:
+    """The distinct rule families (with severity) a row breaks, as an array."""
+    return F.array_distinct(
+        F.filter(
+            F.array(
+                *[
+                    F.when(
+                        F.coalesce(r.broken, F.lit(False)),
+                        F.struct(F.lit(rule_family(r.name)).alias("rule"), F.lit(r.severity).alias("severity")),
+                    )
+                    for r in rules
+                ]
+            ),
+            lambda x: x.isNotNull(),
+        )
+    )
+
 
 def rule_hits(spark: SparkSession, tables_dir: str, feed: str, df: DataFrame | None = None) -> DataFrame:
-    """One row per feed row: source_file, record_id and the array of broken (rule, severity)."""
+    """One row per feed row: source_file, record_id and the rule families it breaks.
+
+    Families are named after the row-rule queries (``blank_required_values``,
+    ``loan_status_domain``, ...); a row breaking two rules of one family
+    counts once for it. Repeated keys count as errors for loans only.
+    """
     spec = FEEDS[feed]
     frame, rules = feed_rule_frame(spark, tables_dir, feed, df=df)
     rules = [r for r in rules if r.severity != INFO]
-    hits = F.filter(
-        F.array(
-            *[
-                F.when(
-                    F.coalesce(r.broken, F.lit(False)),
-                    F.struct(F.lit(r.name).alias("rule"), F.lit(r.severity).alias("severity")),
-                )
-                for r in rules
-            ]
-        ),
-        lambda x: x.isNotNull(),
-    )
+    hits = hits_column(rules)
     return frame.select(
         F.lit(feed).alias("feed"),
         "source_file",
@@ -303,19 +334,33 @@ def file_report(hits: DataFrame) -> DataFrame:
     )
 
 
-def validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per loaded file of every feed: rule counts, validity and up to 25 sample keys."""
+def all_rule_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-row rule results of all six feeds, written once as a table and read back.
+
+    The report and the log both aggregate these rows several ways; reading a
+    written table avoids re-evaluating every rule for each aggregation.
+    """
     out = None
     for feed in FEEDS:
-        r = file_report(rule_hits(spark, tables_dir, feed))
-        out = r if out is None else out.unionByName(r)
-    return out
+        h = rule_hits(spark, tables_dir, feed)
+        out = h if out is None else out.unionByName(h)
+    return store.table(spark, "reports", "row_flags", "all_feeds").write_and_read(out)
+
 
+def validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per loaded file of every feed: rule counts, validity and up to 25 sample keys."""
+    return file_report(all_rule_hits(spark, tables_dir))
+
+
+def log_entries(hits: DataFrame, spec: FeedSpec | None = None) -> DataFrame:
+    """One ingestion log row per file: rows, status, failing rules, rows written and warned.
 
-def log_entries(hits: DataFrame, spec: FeedSpec) -> DataFrame:
-    """One ingestion log row per file: rows, status, failing rules, rows written and warned."""
+    The source is the hits' ``feed`` column (or ``spec``'s name when given).
+    """
+    source = F.lit(spec.name) if spec is not None else F.col("feed")
     return (
-        hits.groupBy("source_file")
+        hits.withColumn("_source", source)
+        .groupBy("_source", "source_file")
         .agg(
             F.count(F.lit(1)).cast("int").alias("row_count"),
             F.array_sort(
@@ -333,7 +378,7 @@ def log_entries(hits: DataFrame, spec: FeedSpec) -> DataFrame:
             F.count_distinct("record_id").alias("_keys"),
         )
         .select(
-            F.lit(spec.name).alias("source"),
+            F.col("_source").alias("source"),
             F.col("source_file").alias("file_name"),
             "row_count",
             F.when(F.size("_errors") > 0, F.lit("failed"))
@@ -349,11 +394,8 @@ def log_entries(hits: DataFrame, spec: FeedSpec) -> DataFrame:
 
 def ingestion_log_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ingestion log for every file of every feed, failures included."""
-    out = None
-    for feed, spec in FEEDS.items():
-        e = log_entries(rule_hits(spark, tables_dir, feed), spec)
-        out = e if out is None else out.unionByName(e)
-    return out.select(F.monotonically_increasing_id().alias("id"), "*")
+    e = log_entries(all_rule_hits(spark, tables_dir))
+    return e.select(F.monotonically_increasing_id().alias("id"), "*")
 
 
 # ---------------------------------------------------------------- profiles
