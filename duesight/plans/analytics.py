@@ -314,6 +314,43 @@ def bucket_roll_rates(loan_feed: DataFrame, month_ends: Sequence[dt.date] = QUAR
     )
 
 
+# ------------------------------------------------ collection effectiveness
+
+
+def agent_contact_effectiveness(calls: DataFrame, payments: DataFrame, window_days: int = 3) -> DataFrame:
+    """Per agent and week: calls, and calls followed by a successful payment on the same loan.
+
+    A call counts as followed when the loan has a payment with status
+    SUCCESS dated from the call's UTC day to ``window_days`` days after it.
+    Each call expands to its ``window_days + 1`` candidate days and meets the
+    distinct (loan, day) pairs of successful payments in an equi-join, so
+    calls and payments of a busy loan are never paired one by one.
+    """
+    c = calls.filter(
+        F.col("agent_id").isNotNull() & F.col("loan_id").isNotNull() & F.col("call_start_time").isNotNull()
+    ).select("call_id", "agent_id", "loan_id", utc_date("call_start_time").alias("call_date"))
+    paid_days = (
+        payments.filter((F.col("payment_status") == "SUCCESS") & F.col("loan_id").isNotNull())
+        .select("loan_id", F.col("payment_date").alias("day"))
+        .filter(F.col("day").isNotNull())
+        .distinct()
+    )
+    offsets = F.sequence(F.lit(0), F.lit(window_days))
+    candidate = c.select(
+        "call_id", "loan_id", F.explode(F.transform(offsets, lambda k: F.date_add("call_date", k))).alias("day")
+    )
+    followed = candidate.join(paid_days, ["loan_id", "day"], "left_semi").select("call_id").distinct()
+    flagged = c.join(followed.withColumn("_followed", F.lit(True)), "call_id", "left")
+    return (
+        flagged.groupBy("agent_id", F.date_trunc("week", "call_date").cast("date").alias("week_start"))
+        .agg(
+            F.count(F.lit(1)).alias("calls"),
+            F.count_if(F.coalesce("_followed", F.lit(False))).alias("followed_by_payment"),
+        )
+        .withColumn("effectiveness_pct", ratio_pct("followed_by_payment", "calls"))
+    )
+
+
 # ------------------------------------------------------ header variants
 
 
@@ -406,5 +443,10 @@ def bucket_roll_rates_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bucket_roll_rates(read_feed(spark, tables_dir, "loans"))
 
 
+def agent_contact_effectiveness_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = build_silver(spark, tables_dir)
+    return agent_contact_effectiveness(s["calls_analyzed"], s["payments_clean"])
+
+
 def header_canonicalisation_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return header_canonicalisation(read_feed(spark, tables_dir, "calls"), read_feed(spark, tables_dir, "messages"))

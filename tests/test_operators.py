@@ -178,3 +178,34 @@ def test_flag_rows_and_repeated_keys(spark):
     out = flag_rows(flagged, rules, ["source_file", "key"])
     got = sorted((r.source_file, r.key, r.rule) for r in out.collect())
     assert got == [("f1", "a", "required:v"), ("f1", "a", "unique_key"), ("f1", "a", "unique_key")]
+
+
+def test_contact_effectiveness_matches_brute_force(spark):
+    import datetime as _dt
+
+    from duesight.plans.analytics import agent_contact_effectiveness
+
+    rnd = random.Random(11)
+    calls, pays = [], []
+    for i in range(150):
+        start = T0 + dt.timedelta(days=rnd.randint(0, 40), hours=rnd.randint(0, 23))
+        calls.append((f"c{i}", rnd.choice(["A1", "A2", None]), rnd.choice(["L1", "L2", "L3", None]), start))
+    for i in range(60):
+        day = (T0 + dt.timedelta(days=rnd.randint(0, 45))).date()
+        pays.append((rnd.choice(["L1", "L2", "L3", None]), day, rnd.choice(["SUCCESS", "FAILED", "SUCCESS"])))
+    cdf = spark.createDataFrame(calls, "call_id string, agent_id string, loan_id string, call_start_time timestamp")
+    pdf = spark.createDataFrame(pays, "loan_id string, payment_date date, payment_status string")
+    got = {
+        (r.agent_id, r.week_start): (r.calls, r.followed_by_payment)
+        for r in agent_contact_effectiveness(cdf, pdf).collect()
+    }
+    expect: dict = {}
+    for _, agent, loan, start in calls:
+        if agent is None or loan is None:
+            continue
+        d = start.astimezone(UTC).date()
+        week = d - _dt.timedelta(days=d.weekday())
+        hit = any(p[0] == loan and p[2] == "SUCCESS" and d <= p[1] <= d + _dt.timedelta(days=3) for p in pays)
+        n, f = expect.get((agent, week), (0, 0))
+        expect[(agent, week)] = (n + 1, f + int(hit))
+    assert got == expect
