@@ -332,6 +332,53 @@ SELECT CASE WHEN {_blank('language')} THEN 'unknown' ELSE lower({_trim('language
   count(*) FILTER (WHERE lower({_trim('status')}) = 'pending') AS pending
 FROM r GROUP BY 1, 2"""
 
+MANAGER_BRANCH_SUMMARY_SQL = f"""WITH {LOANS_CTE}, {PAYMENTS_CTE}, {CALLS_CTE},
+ag AS (SELECT agent_id, CASE WHEN {_blank('branch_id')} THEN 'unknown' ELSE {_trim('branch_id')} END AS branch_id
+       FROM agents),
+c AS (SELECT ca.*, coalesce(ag.branch_id, 'unknown') AS branch_id, {_utc_date('call_start_time')} AS day
+      FROM calls_analyzed ca LEFT JOIN ag ON ca.agent_id = ag.agent_id),
+today AS (SELECT branch_id, count(DISTINCT agent_id) AS agents_active_today, count(*) AS total_calls_made,
+            count(*) FILTER (WHERE call_success_flag) AS calls_successful, avg(call_duration_sec) AS avg_call_duration
+          FROM c WHERE day = {AS_OF_DATE} GROUP BY 1),
+pending AS (SELECT c.branch_id, count(*) AS n FROM c JOIN loans_clean l ON c.loan_id = l.loan_id
+            WHERE c.day < {AS_OF_DATE} - INTERVAL 1 DAY AND l.loan_status = 'ACTIVE' GROUP BY 1),
+called AS (SELECT DISTINCT c.branch_id, c.loan_id FROM c JOIN loans_clean l ON c.loan_id = l.loan_id),
+pay AS (SELECT loan_id, sum(amount) AS collected FROM payments_clean
+        WHERE payment_date = {AS_OF_DATE} AND loan_id IS NOT NULL GROUP BY 1),
+coll AS (SELECT k.branch_id, sum(p.collected) AS collection_today FROM called k JOIN pay p ON k.loan_id = p.loan_id
+         GROUP BY 1)
+SELECT t.branch_id, {AS_OF_DATE} AS report_date, t.agents_active_today, t.total_calls_made, t.calls_successful,
+  CAST(coalesce(k.collection_today, 0) AS DECIMAL(25,2)) AS collection_today,
+  CAST(0 AS DECIMAL(25,2)) AS collection_target, 0.0 AS target_achievement_pct, t.avg_call_duration,
+  coalesce(p.n, 0) AS followups_pending
+FROM today t LEFT JOIN pending p ON t.branch_id = p.branch_id LEFT JOIN coll k ON t.branch_id = k.branch_id"""
+
+AGENT_ASSIGNED_LOANS_SQL = f"""WITH {LOANS_CTE}, {CALLS_CTE},
+crm AS (SELECT customer_id, name FROM (
+          SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY last_updated DESC NULLS LAST,
+            _etl_loaded_at DESC, updated_at DESC, batch_id DESC, crm_id DESC) AS rn FROM crm_feed) WHERE rn = 1),
+c AS (SELECT ca.*, CASE WHEN ag.agent_id IS NOT NULL THEN ca.agent_id ELSE 'unassigned' END AS agent_key
+      FROM calls_analyzed ca JOIN loans_clean l ON ca.loan_id = l.loan_id
+      LEFT JOIN agents ag ON ca.agent_id = ag.agent_id),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY loan_id, agent_key
+             ORDER BY call_start_time DESC NULLS LAST, call_id DESC) AS rn FROM c),
+pair AS (SELECT loan_id, agent_key, max(call_start_time) AS last_call_at,
+           count(*) FILTER (WHERE {_utc_date('call_start_time')} = {AS_OF_DATE}) AS calls_today
+         FROM c GROUP BY 1, 2),
+latest AS (SELECT loan_id, agent_key, call_status, call_duration_sec FROM ranked WHERE rn = 1)
+SELECT coalesce(p.agent_key, 'unassigned') AS agent_id, l.loan_id,
+  coalesce(crm.name, l.borrower_id) AS borrower_name, l.dpd_days, l.overdue_amount, l.loan_aging_bucket,
+  p.last_call_at, coalesce(t.call_status, '') AS last_call_status,
+  CAST(coalesce(t.call_duration_sec, 0) AS BIGINT) AS last_call_duration,
+  (coalesce(l.loan_status = 'ACTIVE', false)
+     AND (p.last_call_at IS NULL OR p.last_call_at < {AS_OF} - INTERVAL 24 HOUR)) AS followup_due,
+  coalesce(p.calls_today, 0) AS calls_today
+FROM loans_clean l
+LEFT JOIN crm ON l.borrower_id = crm.customer_id
+LEFT JOIN pair p ON l.loan_id = p.loan_id
+LEFT JOIN latest t ON p.loan_id = t.loan_id AND p.agent_key = t.agent_key"""
+
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "loans_clean": LOANS_CLEAN_SQL,
@@ -348,4 +395,6 @@ REFERENCE_SQL = {
     "followup_due_loans": FOLLOWUP_DUE_LOANS_SQL,
     "composite_key_surplus": COMPOSITE_KEY_SURPLUS_SQL,
     "tts_delivery_summary": TTS_DELIVERY_SUMMARY_SQL,
+    "manager_branch_summary": MANAGER_BRANCH_SUMMARY_SQL,
+    "agent_assigned_loans": AGENT_ASSIGNED_LOANS_SQL,
 }

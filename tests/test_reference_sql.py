@@ -33,6 +33,16 @@ FRAMES = {
     "followup_due_loans": analytics.followup_due_loans_query,
     "composite_key_surplus": quality.composite_key_surplus,
     "tts_delivery_summary": lambda spark, d: analytics.tts_delivery_summary(read_feed(spark, d, "tts")),
+    "manager_branch_summary": lambda spark, d: gold.manager_branch_summary(
+        *(_silver(spark, d)[k] for k in ("loans_clean", "calls_analyzed", "payments_clean")),
+        spark.read.parquet(f"{d}/agents.parquet"),
+    ),
+    "agent_assigned_loans": lambda spark, d: gold.agent_assigned_loans(
+        _silver(spark, d)["loans_clean"],
+        _silver(spark, d)["calls_analyzed"],
+        spark.read.parquet(f"{d}/agents.parquet"),
+        read_feed(spark, d, "crm"),
+    ),
 }
 
 
