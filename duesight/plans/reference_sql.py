@@ -193,22 +193,27 @@ SELECT payment_id, loan_id, customer_id, amount, emi_amount, payment_date, payme
 
 CALLS_ANALYZED_SQL = f"WITH {CALLS_CTE} SELECT * FROM calls_analyzed"
 
-MESSAGES_CLEAN_SQL = f"""WITH msg_latest AS (
+MESSAGES_CTE = f"""
+msg_latest AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY message_id
       ORDER BY {_latest_order('message_feed')}) AS rn
     FROM message_feed) WHERE rn = 1
-), parsed AS (
+),
+msg_parsed AS (
   SELECT message_id, {_nullif_blank('customer_id')} AS customer_id,
     upper({_nullif_blank('channel')}) AS channel,
     {_ts('sent_time')} AS sent_time,
     upper(coalesce({_nullif_blank('delivery_status')}, {_nullif_blank('status')}, 'UNKNOWN')) AS delivery_status,
     coalesce({_nullif_blank('message_body')}, {_nullif_blank('message_text')}) AS message_body,
     _etl_loaded_at
-  FROM msg_latest)
-SELECT message_id, customer_id, channel, sent_time, delivery_status, message_body,
-  {_utc_hour('sent_time')} AS sent_hour, {_utc_hour('sent_time')} BETWEEN 8 AND 19 AS within_business_hours,
-  _etl_loaded_at FROM parsed"""
+  FROM msg_latest),
+messages_clean AS (
+  SELECT message_id, customer_id, channel, sent_time, delivery_status, message_body,
+    {_utc_hour('sent_time')} AS sent_hour, {_utc_hour('sent_time')} BETWEEN 8 AND 19 AS within_business_hours,
+    _etl_loaded_at FROM msg_parsed)"""
+
+MESSAGES_CLEAN_SQL = f"WITH {MESSAGES_CTE} SELECT * FROM messages_clean"
 
 LENDER_PORTFOLIO_SUMMARY_SQL = f"""WITH {LOANS_CTE}, {PAYMENTS_CTE},
 today AS (SELECT loan_id, sum(amount) AS collected FROM payments_clean
@@ -379,6 +384,57 @@ LEFT JOIN pair p ON l.loan_id = p.loan_id
 LEFT JOIN latest t ON p.loan_id = t.loan_id AND p.agent_key = t.agent_key"""
 
 
+MESSAGE_DELIVERY_FUNNEL_SQL = f"""WITH {MESSAGES_CTE}
+SELECT CASE WHEN {_blank('channel')} THEN 'UNKNOWN' ELSE upper({_trim('channel')}) END AS channel,
+  {_utc_date('sent_time')} AS sent_date, count(*) AS sent,
+  count(*) FILTER (WHERE {_trim('delivery_status')} IN ('DELIVERED', 'READ')) AS delivered,
+  count(*) FILTER (WHERE {_trim('delivery_status')} = 'READ') AS read,
+  count(*) FILTER (WHERE {_trim('delivery_status')} = 'FAILED') AS failed,
+  count(*) FILTER (WHERE {_trim('delivery_status')} = 'PENDING') AS pending,
+  count(*) FILTER (WHERE NOT within_business_hours) AS outside_hours
+FROM messages_clean WHERE sent_time IS NOT NULL GROUP BY 1, 2"""
+
+NPA_BY_RISK_CATEGORY_SQL = f"""WITH {LOANS_CTE},
+crm AS (SELECT customer_id, risk_category FROM (
+          SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY last_updated DESC NULLS LAST,
+            _etl_loaded_at DESC, updated_at DESC, batch_id DESC, crm_id DESC) AS rn FROM crm_feed) WHERE rn = 1),
+r AS (SELECT l.*, coalesce(CASE WHEN {_blank('c.risk_category')} THEN NULL ELSE lower({_trim('c.risk_category')}) END,
+                           'unknown') AS risk
+      FROM loans_clean l LEFT JOIN crm c ON l.borrower_id = c.customer_id)
+SELECT risk AS risk_category, count(*) AS loans, count(*) FILTER (WHERE npa_flag) AS npa_loans,
+  100.0 * count(*) FILTER (WHERE npa_flag) / count(*) AS npa_rate,
+  CAST(coalesce(sum(principal_amount), 0) AS DECIMAL(25,2)) AS principal,
+  CAST(coalesce(sum(principal_amount) FILTER (WHERE npa_flag), 0) AS DECIMAL(25,2)) AS npa_principal
+FROM r GROUP BY 1"""
+
+ORPHAN_PAYMENTS_SQL = f"""WITH {LOANS_CTE}, {PAYMENTS_CTE}
+SELECT payment_id, loan_id, customer_id, amount, payment_date, payment_status,
+  CASE WHEN loan_id IS NULL THEN 'missing_loan_id' ELSE 'unknown_loan' END AS reason
+FROM payments_clean p
+WHERE p.loan_id IS NULL OR NOT EXISTS (SELECT 1 FROM loan_feed f WHERE f.loan_id = p.loan_id)"""
+
+DUPLICATE_TRANSACTION_IDS_SQL = f"""WITH {LOANS_CTE}, {PAYMENTS_CTE},
+t AS (SELECT payment_id, amount, {_trim('transaction_id')} AS transaction_id FROM payments_clean
+      WHERE NOT {_blank('transaction_id')})
+SELECT transaction_id, count(DISTINCT payment_id) AS payments, list_sort(list(DISTINCT payment_id)) AS payment_ids,
+  CAST(sum(amount) AS DECIMAL(25,2)) AS total_amount
+FROM t GROUP BY 1 HAVING count(DISTINCT payment_id) > 1"""
+
+CUSTOMER_CONTACT_COUNTS_SQL = f"""WITH {CALLS_CTE}, {MESSAGES_CTE},
+raw_calls AS (SELECT customer_id, {_utc_date(_ts('call_start_time'))} AS d, 1 AS k FROM call_latest),
+msgs AS (SELECT customer_id, {_utc_date('sent_time')} AS d, 2 AS k FROM messages_clean),
+rem AS (SELECT customer_id, CASE WHEN regexp_matches({_trim('delivery_time')},
+          '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}Z$')
+          THEN {_utc_date(_ts('delivery_time'))} END AS d, 3 AS k
+        FROM (SELECT *, row_number() OVER (PARTITION BY tts_id
+                ORDER BY ingested_at DESC, source_file DESC, {_row_text('tts_feed')} DESC) AS rn FROM tts_feed)
+        WHERE rn = 1),
+allc AS (SELECT * FROM raw_calls UNION ALL SELECT * FROM msgs UNION ALL SELECT * FROM rem)
+SELECT customer_id, d AS contact_date, count(*) FILTER (WHERE k = 1) AS calls,
+  count(*) FILTER (WHERE k = 2) AS messages, count(*) FILTER (WHERE k = 3) AS reminders, count(*) AS contacts
+FROM allc WHERE NOT {_blank('customer_id')} AND d IS NOT NULL GROUP BY 1, 2"""
+
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "loans_clean": LOANS_CLEAN_SQL,
@@ -397,4 +453,9 @@ REFERENCE_SQL = {
     "tts_delivery_summary": TTS_DELIVERY_SUMMARY_SQL,
     "manager_branch_summary": MANAGER_BRANCH_SUMMARY_SQL,
     "agent_assigned_loans": AGENT_ASSIGNED_LOANS_SQL,
+    "message_delivery_funnel": MESSAGE_DELIVERY_FUNNEL_SQL,
+    "npa_by_risk_category": NPA_BY_RISK_CATEGORY_SQL,
+    "orphan_payments": ORPHAN_PAYMENTS_SQL,
+    "duplicate_transaction_ids": DUPLICATE_TRANSACTION_IDS_SQL,
+    "customer_contact_counts": CUSTOMER_CONTACT_COUNTS_SQL,
 }
