@@ -435,6 +435,22 @@ SELECT customer_id, d AS contact_date, count(*) FILTER (WHERE k = 1) AS calls,
 FROM allc WHERE NOT {_blank('customer_id')} AND d IS NOT NULL GROUP BY 1, 2"""
 
 
+TOP_BRANCH_AGENTS_SQL = f"""WITH {CALLS_CTE},
+ag AS (SELECT agent_id, name, CASE WHEN {_blank('branch_id')} THEN 'unknown' ELSE {_trim('branch_id')} END AS branch_id
+       FROM agents),
+per_agent AS (
+  SELECT ag.branch_id, c.agent_id, ag.name, count(*) AS calls_made,
+    count(*) FILTER (WHERE c.call_success_flag) AS calls_successful,
+    round_even(avg(c.call_duration_sec), 2) AS avg_duration
+  FROM calls_analyzed c JOIN ag ON c.agent_id = ag.agent_id
+  WHERE {_utc_date('c.call_start_time')} = {AS_OF_DATE}
+  GROUP BY 1, 2, 3)
+SELECT branch_id, CAST(rank AS INTEGER) AS rank, agent_id, name, calls_made, calls_successful, avg_duration FROM (
+  SELECT *, row_number() OVER (PARTITION BY branch_id
+    ORDER BY calls_successful DESC, calls_made DESC, agent_id ASC) AS rank FROM per_agent)
+WHERE rank <= 5"""
+
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "loans_clean": LOANS_CLEAN_SQL,
@@ -458,4 +474,5 @@ REFERENCE_SQL = {
     "orphan_payments": ORPHAN_PAYMENTS_SQL,
     "duplicate_transaction_ids": DUPLICATE_TRANSACTION_IDS_SQL,
     "customer_contact_counts": CUSTOMER_CONTACT_COUNTS_SQL,
+    "top_branch_agents": TOP_BRANCH_AGENTS_SQL,
 }
