@@ -451,6 +451,30 @@ SELECT branch_id, CAST(rank AS INTEGER) AS rank, agent_id, name, calls_made, cal
 WHERE rank <= 5"""
 
 
+_AGENT_TOTALS = f"""SELECT agent_id, sum(total_calls) AS total_calls, avg(call_success_rate) AS success_rate,
+  sum(total_talk_time_min) AS talk_time, CAST(sum(amount_collected) AS DECIMAL(35,2)) AS collections
+FROM ({HR_AGENT_PERFORMANCE_DAILY_SQL}) GROUP BY agent_id"""
+
+HR_LEADERBOARD_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY total_calls DESC, agent_id ASC) AS INTEGER) AS rank,
+  agent_id, total_calls, success_rate, talk_time, collections
+FROM ({_AGENT_TOTALS}) ORDER BY total_calls DESC, agent_id ASC LIMIT 50"""
+
+HR_TOTALS_SQL = f"""SELECT count(*) AS total_agents, coalesce(sum(total_calls), 0) AS total_calls,
+  avg(success_rate) AS avg_success_rate, CAST(coalesce(sum(collections), 0) AS DECIMAL(35,2)) AS total_collections
+FROM ({_AGENT_TOTALS})"""
+
+PORTFOLIO_TOTALS_SQL = f"""SELECT lender_id,
+  CAST(sum(total_principal_disbursed) AS DECIMAL(35,2)) AS total_disbursed,
+  sum(total_loans_count) AS total_loans,
+  CAST(sum(npa_amount) AS DECIMAL(35,2)) AS npa_amount,
+  CASE WHEN sum(total_principal_disbursed) > 0
+       THEN 100.0 * CAST(sum(npa_amount) AS DOUBLE) / CAST(sum(total_principal_disbursed) AS DOUBLE) ELSE 0.0 END
+    AS npa_ratio,
+  avg(collection_efficiency_pct) AS collection_efficiency,
+  CAST(sum(total_collected_today) AS DECIMAL(35,2)) AS collected_today
+FROM ({LENDER_PORTFOLIO_SUMMARY_SQL}) GROUP BY lender_id"""
+
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "loans_clean": LOANS_CLEAN_SQL,
@@ -475,4 +499,7 @@ REFERENCE_SQL = {
     "duplicate_transaction_ids": DUPLICATE_TRANSACTION_IDS_SQL,
     "customer_contact_counts": CUSTOMER_CONTACT_COUNTS_SQL,
     "top_branch_agents": TOP_BRANCH_AGENTS_SQL,
+    "hr_leaderboard": HR_LEADERBOARD_SQL,
+    "hr_totals": HR_TOTALS_SQL,
+    "portfolio_totals": PORTFOLIO_TOTALS_SQL,
 }
