@@ -475,6 +475,86 @@ PORTFOLIO_TOTALS_SQL = f"""SELECT lender_id,
 FROM ({LENDER_PORTFOLIO_SUMMARY_SQL}) GROUP BY lender_id"""
 
 
+def _flags(table: str, feed: str, key: str, rule: str, condition: str, extra: str = "") -> str:
+    return f"SELECT '{feed}' AS feed, source_file, {key} AS record_id, '{rule}' AS rule{extra} FROM {table} WHERE {condition}"
+
+
+def _plain_number(c: str) -> str:
+    return f"coalesce(regexp_matches({_trim(c)}, '{_PLAIN}'), false)"
+
+
+def _number(c: str) -> str:
+    return f"CASE WHEN {_plain_number(c)} THEN TRY_CAST({_trim(c)} AS DOUBLE) END"
+
+
+_REQUIRED = {
+    ("loan_feed", "loans", "loan_id"): ("loan_id", "borrower_id", "principal_amount", "disbursement_date"),
+    ("payment_feed", "payments", "payment_id"): ("payment_id", "loan_id", "amount", "payment_date", "status"),
+    ("call_feed", "calls", "call_id"): ("call_id", "loan_id", "agent_id", "call_start_time"),
+    ("message_feed", "messages", "message_id"): ("message_id", "customer_id", "channel", "sent_time", "status"),
+    ("crm_feed", "crm", "customer_id"): ("customer_id", "name", "phone_number"),
+    ("tts_feed", "tts", "tts_id"): ("tts_id", "customer_id", "delivery_time", "status"),
+}
+
+BLANK_REQUIRED_VALUES_SQL = "\nUNION ALL\n".join(
+    _flags(t, f, k, f"required:{c}", _blank(c)) for (t, f, k), cols in _REQUIRED.items() for c in cols
+)
+
+NON_POSITIVE_AMOUNTS_SQL = "\nUNION ALL\n".join([
+    _flags("loan_feed", "loans", "loan_id", "positive:principal_amount",
+           f"NOT {_plain_number('principal_amount')} OR {_number('principal_amount')} <= 0"),
+    _flags("payment_feed", "payments", "payment_id", "positive:amount",
+           f"NOT {_plain_number('amount')} OR {_number('amount')} <= 0"),
+])
+
+_DURATION_TEXT = f"CASE WHEN NOT {_blank('call_duration_sec')} THEN call_duration_sec ELSE duration_seconds END"
+
+RANGE_VIOLATIONS_SQL = "\nUNION ALL\n".join([
+    _flags("loan_feed", "loans", "loan_id", "range:interest_rate",
+           f"NOT {_blank('interest_rate')} AND coalesce(NOT ({_number('interest_rate')} BETWEEN 0 AND 100), true)"),
+    _flags("call_feed", "calls", "call_id", "range:call_duration_sec",
+           f"coalesce(NOT ({_number(_DURATION_TEXT)} BETWEEN 0 AND 7200), true)"),
+])
+
+DATE_WINDOW_VIOLATIONS_SQL = "\nUNION ALL\n".join([
+    _flags("loan_feed", "loans", "loan_id", "date:unparseable", f"{_date('disbursement_date')} IS NULL"),
+    _flags("loan_feed", "loans", "loan_id", "date:future", f"{_date('disbursement_date')} > {AS_OF_DATE}"),
+    _flags("loan_feed", "loans", "loan_id", "date:too_old", f"{_date('disbursement_date')} < DATE '2010-01-01'"),
+])
+
+LOAN_STATUS_DOMAIN_SQL = _flags(
+    "loan_feed", "loans", "loan_id", "allowed:loan_status",
+    f"NOT coalesce(upper({_trim('loan_status')}) IN ('ACTIVE', 'CLOSED', 'NPA', 'WRITTEN_OFF'), false)",
+    ", loan_status AS value",
+)
+
+COMPLETED_CALL_TRANSCRIPT_SQL = _flags(
+    "call_feed", "calls", "call_id", "transcript_required",
+    f"coalesce(upper({_trim('call_status')}) = 'COMPLETED', false) AND {_blank('transcript')}",
+)
+
+MISSING_PHONE_WARNINGS_SQL = _flags("loan_feed", "loans", "loan_id", "warning:phone_number", _blank("phone_number"))
+
+ORPHAN_CALL_LOANS_SQL = _flags(
+    "call_feed c", "calls", "call_id", "unknown_loan",
+    f"NOT {_blank('c.loan_id')} AND NOT EXISTS (SELECT 1 FROM loan_feed l WHERE l.loan_id = c.loan_id)",
+    ", loan_id",
+)
+
+_NUMERIC = {
+    "loan_feed": ("principal_amount", "emi_amount", "total_paid", "interest_rate", "tenure_months"),
+    "payment_feed": ("amount",),
+    "call_feed": ("call_duration_sec", "duration_seconds"),
+}
+
+NUMERIC_COERCIBILITY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS feed, '{c}' AS column_name, count(*) AS rows, count(*) FILTER (WHERE {_blank(c)}) AS blank, "
+    f"count(*) FILTER (WHERE NOT {_blank(c)} AND NOT {_plain_number(c)}) AS not_coercible FROM {t}"
+    for t, cols in _NUMERIC.items()
+    for c in cols
+)
+
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "loans_clean": LOANS_CLEAN_SQL,
@@ -502,4 +582,13 @@ REFERENCE_SQL = {
     "hr_leaderboard": HR_LEADERBOARD_SQL,
     "hr_totals": HR_TOTALS_SQL,
     "portfolio_totals": PORTFOLIO_TOTALS_SQL,
+    "blank_required_values": BLANK_REQUIRED_VALUES_SQL,
+    "non_positive_amounts": NON_POSITIVE_AMOUNTS_SQL,
+    "range_violations": RANGE_VIOLATIONS_SQL,
+    "date_window_violations": DATE_WINDOW_VIOLATIONS_SQL,
+    "loan_status_domain": LOAN_STATUS_DOMAIN_SQL,
+    "completed_call_transcript": COMPLETED_CALL_TRANSCRIPT_SQL,
+    "missing_phone_warnings": MISSING_PHONE_WARNINGS_SQL,
+    "orphan_call_loans": ORPHAN_CALL_LOANS_SQL,
+    "numeric_coercibility": NUMERIC_COERCIBILITY_SQL,
 }
