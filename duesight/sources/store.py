@@ -46,6 +46,17 @@ def workspace(spark: SparkSession, *parts: str) -> str:
     return "/".join([*base, *parts])
 
 
+def spread_by(df: DataFrame, *cols: str) -> DataFrame:
+    """Distribute rows by ``cols`` over an explicit number of tasks before a partitioned write.
+
+    Rows of one partition value land in one task (one file per value), and
+    the task count is fixed at four per core so that adaptive execution does
+    not coalesce a write of many small partitions into a few tasks that
+    create thousands of files one after another.
+    """
+    return df.repartition(4 * df.sparkSession.sparkContext.defaultParallelism, *cols)
+
+
 def new_version_name() -> str:
     """A version name that sorts after every earlier one."""
     return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
@@ -98,8 +109,7 @@ class VersionedTable:
         """Write ``df`` as a new version and publish it; returns the version name."""
         version = new_version_name()
         if partition_by:
-            # One task per partition value: one file per date or batch instead of one per task.
-            df = df.repartition(*partition_by)
+            df = spread_by(df, *partition_by)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -117,13 +127,13 @@ class VersionedTable:
         previous = self.current_version()
         version = new_version_name()
         path = f"{self.path}/{version}"
-        df.repartition(partition_col).write.mode("errorifexists").partitionBy(partition_col).parquet(path)
+        spread_by(df, partition_col).write.mode("errorifexists").partitionBy(partition_col).parquet(path)
         written = self.spark.read.parquet(path)
         if previous is not None:
             old = self.spark.read.parquet(f"{self.path}/{previous}")
             covered = written.select(partition_col).distinct()
             kept = old.join(covered, partition_col, "left_anti").select(*written.columns)
-            kept.repartition(partition_col).write.mode("append").partitionBy(partition_col).parquet(path)
+            spread_by(kept, partition_col).write.mode("append").partitionBy(partition_col).parquet(path)
         touch(self.spark, f"{self.path}/{COMMITTED}/{version}")
         return self.spark.read.parquet(path)
 
