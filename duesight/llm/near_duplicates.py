@@ -27,6 +27,12 @@ from duesight.llm.tables import keep, read
 WORDS = 5
 PERCENT = 75
 FRAGMENT_GRAMS = 4_000_000
+# At least so many fragments, to keep a cluster's cores busy.
+LEAST_FRAGMENTS = 32
+# Sets that can link are few; their overlaps are counted in so many parts.
+PARTS = 4
+# Lists are compared in full once that takes at most so many pairs per member.
+PAIRS_A_MEMBER = 8
 HASH_BYTES = 6
 MEMO_WORDS = 1_500_000
 
@@ -159,33 +165,54 @@ def duplicate_groups(docs: DataFrame, percent: int = PERCENT, words: int = WORDS
     """
     sets = keep(shingle_sets(docs, words), "shingle_sets")
     grams = sets.agg(F.sum("n_shingles")).first()[0] or 0
+    fragments = max(LEAST_FRAGMENTS, -(-grams // FRAGMENT_GRAMS))
     shared = keep(shared_shingles(sets, max(1, -(-grams // FRAGMENT_GRAMS))), "shared_shingles")
     # A set that links with another shares at least ``percent`` of its own shingles.
     able = shared.groupBy("set_key", "n").agg(F.sum(F.size("grams")).alias("common")).filter(100 * F.col("common") >= percent * F.col("n"))
     able = keep(able, "linkable_sets")
-    shared = keep(shared.join(able.select("set_key", "common"), "set_key"), "linkable_shingles")
+    joined = lambda c: F.flatten(F.collect_list(c)).alias(c)
+    shared = shared.join(able.select("set_key", "common"), "set_key").withColumn("fragment", F.floor(F.col("fragment") * PARTS / fragments).cast("int"))
+    shared = keep(shared.groupBy("set_key", "n", "common", "fragment").agg(joined("grams"), joined("held")), "linkable_shingles")
     # Similar sets share one of their n - ceil(percent n) + 1 first shingles in a common
     # order; here rarest first. Unshared ones come first of all and are known by number.
     prefix = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - (F.col("n") - F.col("common"))
     listed = F.array_sort(F.flatten(F.collect_list(F.arrays_zip("held", "grams"))))
-    first = shared.groupBy("set_key", "n", "common").agg(listed.alias("all")).select("set_key", "n", F.explode(F.slice("all", F.lit(1), prefix.cast("int"))).alias("g"))
-    first = keep(first.select("set_key", "n", F.col("g.grams").alias("gram")), "first_shingles")
-
-    pivots = first.groupBy("gram").agg(F.min(F.struct("set_key", "n")).alias("p"))
-    near = (100 * F.least("n", F.col("p.n")) >= percent * F.greatest("n", F.col("p.n"))) & (F.col("set_key") != F.col("p.set_key"))
-    stars = first.join(pivots, "gram").filter(near).select(F.col("set_key").alias("a"), F.col("p.set_key").alias("b")).distinct()
-    links = keep(linked(stars, shared, percent), "star_links")
-    groups = components(able, links)
-
-    member = first.join(groups, "set_key")
-    sizes = member.groupBy("gram", "group").agg(F.count(F.lit(1)).alias("m"))
-    largest = sizes.groupBy("gram").agg(F.max(F.struct("m", "group"))["group"].alias("top"), F.count(F.lit(1)).alias("groups"))
-    member = keep(member.join(largest.filter("groups > 1"), "gram"), "open_shingles")
-    x = member.filter("group <> top").select("gram", F.col("set_key").alias("a"), F.col("n").alias("x_n"), F.col("group").alias("x_group"))
-    y = member.select("gram", F.col("set_key").alias("b"), F.col("n").alias("y_n"), F.col("group").alias("y_group"))
-    apart = (F.col("x_group") != F.col("y_group")) & (100 * F.least("x_n", "y_n") >= percent * F.greatest("x_n", "y_n"))
+    first = shared.groupBy("set_key", "n", "common").agg(listed.alias("all")).select("set_key", "n", "common", F.posexplode(F.slice("all", F.lit(1), prefix.cast("int"))).alias("at", "g"))
+    # ``rest``: how many shingles of the set come no earlier in the order.
+    first = keep(first.select("set_key", "n", (F.col("common") - F.col("at")).alias("rest"), F.col("g.grams").alias("gram")), "first_shingles")
+
+    # Link the members of each shingle's list with one pivot of the list's largest group,
+    # another one each time, while that halves the pairs left between groups.
+    groups, links, turn, before = able.select("set_key", F.col("set_key").alias("group")), None, 0, float("inf")
+    while True:
+        member = first.join(groups, "set_key")
+        sizes = member.groupBy("gram", "group").agg(
+            F.count(F.lit(1)).alias("m"), F.min(F.struct(F.xxhash64("set_key", F.lit(turn)), "set_key", "n")).alias("pivot")
+        )
+        largest = sizes.groupBy("gram").agg(F.max(F.struct("m", "group", "pivot")).alias("top"), F.sum("m").alias("all"))
+        largest = keep(largest.filter(F.col("all") > F.col("top.m")), "open_lists")
+        left = largest.agg(F.sum("all").alias("members"), F.sum((F.col("all") - F.col("top.m")) * F.col("all")).alias("pairs")).first()
+        largest = largest.select("gram", F.col("top.group").alias("top"), "top.pivot")
+        member = keep(member.join(largest, "gram"), "open_shingles")
+        if (left.pairs or 0) <= PAIRS_A_MEMBER * (left.members or 0) or 2 * left.pairs > before:
+            break
+        before = left.pairs
+        near = 100 * F.least("n", "pivot.n") >= percent * F.greatest("n", "pivot.n")
+        stars = member.filter((F.col("group") != F.col("top")) & near).select(F.col("set_key").alias("a"), F.col("pivot.set_key").alias("b")).distinct()
+        new = keep(linked(stars, shared, percent), "star_links")
+        if new.isEmpty():
+            break
+        links = new if links is None else links.unionByName(new)
+        groups, turn = components(able, links), turn + 1
+
+    x = member.filter("group <> top").select("gram", F.col("set_key").alias("a"), F.col("n").alias("x_n"), F.col("rest").alias("x_rest"), F.col("group").alias("x_group"))
+    y = member.select("gram", F.col("set_key").alias("b"), F.col("n").alias("y_n"), F.col("rest").alias("y_rest"), F.col("group").alias("y_group"))
+    # In the list of their first common shingle, a similar pair has enough shingles left.
+    enough = (100 + percent) * F.least("x_rest", "y_rest") >= percent * (F.col("x_n") + F.col("y_n"))
+    apart = (F.col("x_group") != F.col("y_group")) & enough
     rest = x.join(y, "gram").filter(apart).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    groups = components(able, links.unionByName(linked(rest, shared, percent)))
+    rest = keep(linked(rest, shared, percent), "other_links")
+    groups = components(able, rest if links is None else links.unionByName(rest))
 
     rows = sets.select("doc_id", "n_shingles", "set_key").join(groups, "set_key", "left")
     rows = rows.withColumn("group", F.coalesce("group", "set_key"))
