@@ -55,8 +55,7 @@ def to_decimal(c: str | Column, precision: int = 15, scale: int = 2) -> Column:
     the precision gives NULL.
     """
     txt = strip(c)
-    exact = F.when(txt.rlike(PLAIN_NUMBER), txt.try_cast("decimal(38,10)"))
-    return exact.try_cast(f"decimal({precision},{scale})")
+    return F.when(txt.rlike(PLAIN_NUMBER), txt.try_cast(f"decimal({precision},{scale})"))
 
 
 def to_double(c: str | Column) -> Column:

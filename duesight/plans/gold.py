@@ -215,7 +215,7 @@ def _worklist_columns(joined: DataFrame, as_of: dt.datetime) -> DataFrame:
     return (
         joined.withColumn("agent_id", F.coalesce("agent_id", F.lit(UNASSIGNED)))
         .withColumn("borrower_name", F.coalesce("name", "borrower_id"))
-        .withColumn("last_call_status", F.coalesce(F.col("_latest.call_status"), F.lit("")))
+        .withColumn("last_call_status", F.when(F.col("_latest").isNull(), F.lit("")).otherwise(F.col("_latest.call_status")))
         .withColumn(
             "last_call_duration",
             F.coalesce(F.col("_latest.call_duration_sec"), F.lit(0)).cast("bigint"),

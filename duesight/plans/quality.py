@@ -9,6 +9,7 @@ whole at ingest; warnings only mark the load partial.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,10 +38,14 @@ SAMPLE_KEYS = 25
 
 
 def required_rules(df: DataFrame, spec: FeedSpec) -> list[Rule]:
-    """A required value must not be blank."""
-    return [
-        Rule(f"required:{c}", ERROR, is_blank(c)) for c in spec.required_ingest if c in df.columns
-    ]
+    """A required value must not be blank; a column absent under every header variant fails each row."""
+
+    def broken(c: str):
+        if c in df.columns:
+            return is_blank(c)
+        return F.lit(not any(v in df.columns for v in spec.aliases.get(c, ())))
+
+    return [Rule(f"required:{c}", ERROR, broken(c)) for c in spec.required_ingest]
 
 
 def positive_rule(column: str) -> Rule:
@@ -245,8 +250,11 @@ RULE_FAMILIES = {
 
 
 def rule_family(rule_name: str) -> str:
-    """The family of a row rule: 'required:loan_id' belongs to 'blank_required_values'."""
-    return RULE_FAMILIES[rule_name.split(":")[0]]
+    """The family of a row rule: 'required:loan_id' belongs to 'blank_required_values'.
+
+    A rule of no known family is a family of its own.
+    """
+    return RULE_FAMILIES.get(rule_name.split(":")[0], rule_name)
 
 
 def hits_column(rules: list[Rule]) -> F.Column:
@@ -267,17 +275,24 @@ def hits_column(rules: list[Rule]) -> F.Column:
     )
 
 
-def rule_hits(spark: SparkSession, tables_dir: str, feed: str, df: DataFrame | None = None) -> DataFrame:
+def rule_hits(
+    spark: SparkSession,
+    tables_dir: str,
+    feed: str,
+    df: DataFrame | None = None,
+    extra_rules: Sequence[Rule] = (),
+) -> DataFrame:
     """One row per feed row: source_file, record_id and the rule families it breaks.
 
     Families are named after the row-rule queries (``blank_required_values``,
     ``loan_status_domain``, ...); a row breaking two rules of one family
     counts once for it. Repeated keys count as errors for loans only.
+    ``extra_rules`` are checked besides the feed's own.
     """
     spec = FEEDS[feed]
     frame, rules = feed_rule_frame(spark, tables_dir, feed, df=df)
     rules = [r for r in rules if r.severity != INFO]
-    hits = hits_column(rules)
+    hits = hits_column([*rules, *extra_rules])
     return frame.select(
         F.lit(feed).alias("feed"),
         "source_file",

@@ -373,7 +373,7 @@ pair AS (SELECT loan_id, agent_key, max(call_start_time) AS last_call_at,
 latest AS (SELECT loan_id, agent_key, call_status, call_duration_sec FROM ranked WHERE rn = 1)
 SELECT coalesce(p.agent_key, 'unassigned') AS agent_id, l.loan_id,
   coalesce(crm.name, l.borrower_id) AS borrower_name, l.dpd_days, l.overdue_amount, l.loan_aging_bucket,
-  p.last_call_at, coalesce(t.call_status, '') AS last_call_status,
+  p.last_call_at, CASE WHEN t.loan_id IS NULL THEN '' ELSE t.call_status END AS last_call_status,
   CAST(coalesce(t.call_duration_sec, 0) AS BIGINT) AS last_call_duration,
   (coalesce(l.loan_status = 'ACTIVE', false)
      AND (p.last_call_at IS NULL OR p.last_call_at < {AS_OF} - INTERVAL 24 HOUR)) AS followup_due,

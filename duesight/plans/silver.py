@@ -135,7 +135,8 @@ def loan_fields(
         .withColumn("npa_flag", npa_flag("dpd_days", "loan_status"))
         .withColumn(
             "overdue_amount",
-            (F.col("principal_amount") - F.coalesce("total_paid", F.lit(0))).cast("decimal(15,2)"),
+            # NULL when the difference exceeds the type, so one extreme row cannot stop the job.
+            (F.col("principal_amount") - F.coalesce("total_paid", F.lit(0))).try_cast("decimal(15,2)"),
         )
         .select(*LOANS_COLUMNS, *keep)
     )
