@@ -33,7 +33,7 @@ class Band:
     high: float
 
 
-BANDS = (Band(0, 0.20, 1.30), Band(256, 0.16, 0.95), Band(1024, 0.13, 0.85), Band(4096, 0.10, 0.75), Band(16384, 0.08, 0.70))
+BANDS = (Band(0, 0.20, 1.30), Band(256, 0.16, 0.95), Band(1024, 0.13, 0.85), Band(4096, 0.10, 0.70), Band(16384, 0.08, 0.68))
 # A chunk is judged alone; a text goes if more than this share of its chunks is outside its band.
 CHUNK_SHARE = 0.5
 
