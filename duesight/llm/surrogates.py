@@ -15,20 +15,25 @@ from pyspark.sql import functions as F
 
 from duesight.llm.tables import keep, read
 
-# What each kind looks like. The order matters: the first kind that fits wins.
+WOMEN = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|г-жа"
+MEN = "Mr|Herr|Monsieur|Señor|Sr|г-н"
+SECRET_NAMES = "password|passwd|secret|token|api_key|apikey"
+# What each kind looks like; at one place the first that fits wins. Secrets and
+# names are found with the word before them, which stays.
 KINDS = {
-    "email": r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
-    "access_key": r"\b(?:AKIA|ASIA)[A-Z0-9]{16}\b|\b(?:ghp|gho|ghs)_[A-Za-z0-9]{36}\b|\bsk-[A-Za-z0-9_-]{20,}",
-    "secret": r"(?<=\b(?i:password|passwd|secret|token|api_key|apikey)\s{0,3}[=:]\s{0,3}[\"']{0,1})[^\s\"'=:][^\s\"']{7,}",
-    "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
-    "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
-    "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "card": r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-])",
-    "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<![\d(])\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)",
-    "woman": r"(?<=\b(?:Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|г-жа)\.? )\p{Lu}\p{Ll}+",
-    "man": r"(?<=\b(?:Mr|Herr|Monsieur|Señor|Sr|г-н)\.? )\p{Lu}\p{Ll}+",
+    "secret": rf"(?i:{SECRET_NAMES})\s{{0,3}}[=:]\s{{0,3}}[\"']?[^\s\"'=:][^\s\"']{{7,}}",
+    "access_key": r"(?:AKIA|ASIA)[A-Z0-9]{16}\b|(?:ghp|gho|ghs)_[A-Za-z0-9]{36}\b|sk-[A-Za-z0-9_-]{20,}",
+    "name": rf"(?:{WOMEN}|{MEN})\.? \p{{Lu}}\p{{Ll}}+",
+    "email": r"[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
+    "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
+    "ip": r"(?<!\.)(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
+    "ssn": r"(?<!-)\d{3}-\d{2}-\d{4}(?![\d-])",
+    "card": r"(?<!-)\d(?:[ -]?\d){12,18}(?![\d-])",
+    "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)|\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)",
 }
-ANY = "|".join(f"(?:{p})" for p in KINDS.values())
+# None starts inside a word, which spares most places of a text the comparison.
+ANY = r"(?<![\p{L}\p{N}])(?:" + "|".join(KINDS.values()) + ")"
+BEFORE = rf"^((?i:{SECRET_NAMES})\s*[=:]\s*[\"']?|(?:{WOMEN}|{MEN})\.? (?=\p{{Lu}}))"
 DIGITS = ("phone", "card", "ssn")
 ROUNDS = 50
 
@@ -36,6 +41,8 @@ ROUNDS = 50
 def kind_of(found: Column) -> Column:
     """The kind of a matched string, from its own characters."""
     tests = {
+        "secret": found.rlike(f"^(?i:{SECRET_NAMES})\\s*[=:]"),
+        "name": found.rlike(rf"^({WOMEN}|{MEN})\.? \p{{Lu}}"),
         "email": found.contains("@") & ~found.rlike(r"\s"),
         "access_key": found.rlike("^(AKIA|ASIA)[A-Z0-9]{16}$|^gh[pos]_|^sk-"),
         "iban": found.rlike(r"^[A-Z]{2}\d{2}[ A-Z0-9]{10,}$"),
@@ -43,7 +50,6 @@ def kind_of(found: Column) -> Column:
         "ssn": found.rlike(r"^\d{3}-\d{2}-\d{4}$"),
         "phone": found.rlike(r"^[+(]|^\d{3}[ .-]\d{3}[ .-]\d{4}$"),
         "card": found.rlike(r"^[\d -]+$"),
-        "name": found.rlike(r"^\p{Lu}\p{Ll}+$"),
     }
     return F.coalesce(*(F.when(test, F.lit(kind)) for kind, test in tests.items()), F.lit("secret"))
 
@@ -157,16 +163,17 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     columns = docs.columns
     hit = F.coalesce(F.col("text").rlike(ANY), F.lit(False))
     clean, marked = docs.filter(~hit), docs.filter(hit).withColumn("_text_key", F.sha2("text", 256))
-    woman = F.regexp_extract_all("text", F.lit(KINDS["woman"]), F.lit(0))
-    texts = marked.select("_text_key", F.regexp_extract_all("text", F.lit(ANY), F.lit(0)).alias("found"), woman.alias("women"))
-    texts = texts.groupBy("_text_key").agg(F.first("found").alias("found"), F.first("women").alias("women"))
-    spots = texts.select("_text_key", "women", F.posexplode("found").alias("at", "found")).withColumn("kind", kind_of(F.col("found")))
-    gender = F.when(F.col("kind") != "name", "").when(F.array_contains("women", F.col("found")), "woman").otherwise("man")
-    spots = spots.select("_text_key", "at", "found", "kind", gender.alias("gender"), identity(F.col("kind"), F.col("found")).alias("value"))
+    texts = marked.select("_text_key", F.regexp_extract_all("text", F.lit(ANY), F.lit(0)).alias("found"))
+    texts = texts.groupBy("_text_key").agg(F.first("found").alias("found"))
+    spots = texts.select("_text_key", F.posexplode("found").alias("at", "all")).withColumn("kind", kind_of(F.col("all")))
+    before = F.when(F.col("kind").isin("secret", "name"), F.regexp_extract("all", BEFORE, 1)).otherwise("")
+    spots = spots.withColumn("before", before).withColumn("found", F.substring("all", F.length("before") + 1, F.length("all")))
+    gender = F.when(F.col("kind") != "name", "").when(F.col("before").rlike(f"^({WOMEN})\\b"), "woman").otherwise("man")
+    spots = spots.select("_text_key", "at", "before", "found", "kind", gender.alias("gender"), identity(F.col("kind"), F.col("found")).alias("value"))
     spots = keep(spots, "entities")
     names = keep(assign_surrogates(keep(spots.select("kind", "gender", "value").distinct(), "entity_values"), key), "surrogate_values")
     new = spots.join(names, ["kind", "gender", "value"]).select(
-        "_text_key", F.struct("at", formatted(F.col("found"), F.col("kind"), F.col("surrogate")).alias("new")).alias("spot")
+        "_text_key", F.struct("at", F.concat("before", formatted(F.col("found"), F.col("kind"), F.col("surrogate"))).alias("new")).alias("spot")
     )
     new = new.groupBy("_text_key").agg(F.array_sort(F.collect_list("spot"))["new"].alias("_new"))
     between = F.split("text", ANY, -1)
