@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from duesight.operators.extract import plan_runs
+from duesight.operators.rules import ERROR, Rule
 from duesight.plans import analytics, gold, incremental, ingest, orchestration, quality, silver
 from duesight.sources import store
 from duesight.sources.tables import read_feed
+from duesight.streaming.jobs import CollectionsStream
 
 
 @pytest.fixture()
@@ -133,3 +135,58 @@ def test_roll_rate_shares_sum_to_100(spark, sf01):
     rr = analytics.bucket_roll_rates(read_feed(spark, sf01, "loans"))
     sums = rr.groupBy("from_month_end", "from_bucket").agg(F.sum("share").alias("s")).collect()
     assert sums and all(abs(r.s - 100.0) < 1e-6 for r in sums)
+
+
+def test_files_loaded_in_steps_give_the_table_of_one_load(spark, sf001, fresh_workspace):
+    feed = read_feed(spark, sf001, "tts")
+    files = sorted(r.source_file for r in feed.select("source_file").distinct().collect())
+    early = feed.filter(F.col("source_file") <= files[len(files) // 2])
+    columns = quality.FEEDS["tts"].landing_columns
+    ingest.ingest_feed(spark, sf001, "tts", df=early)
+    stepped = ingest.ingest_feed(spark, sf001, "tts", df=feed)
+    again = ingest.ingest_feed(spark, sf001, "tts", df=feed)
+    once = ingest.ingest_feed(spark, sf001 + "/.", "tts", df=feed)
+    assert _keys(stepped["landing"], *columns) == _keys(once["landing"], *columns)
+    assert _keys(again["landing"], *columns, "ingested_at") == _keys(stepped["landing"], *columns, "ingested_at")
+    assert again["log"].count() == once["log"].count() == len(files)
+
+
+def test_missing_required_column_rejects_and_extra_rules_add(spark, sf001, fresh_workspace):
+    feed = read_feed(spark, sf001, "tts")
+    out = ingest.ingest_feed(spark, sf001, "tts", df=feed.drop("status"))
+    assert out["log"].filter("status <> 'failed'").count() == 0 and out["landing"].count() == 0
+    plain = ingest.ingest_feed(spark, sf001, "loans")["log"].filter("status = 'failed'").count()
+    never = Rule("never fires", ERROR, F.lit(False))
+    more = ingest.ingest_feed(spark, sf001 + "/.", "loans", extra_rules=[never])["log"]
+    assert more.filter("status = 'failed'").count() == plain > 0
+
+
+def test_declared_feed_accepts_its_header_variants(spark, sf001, fresh_workspace):
+    feed = read_feed(spark, sf001, "tts").withColumnRenamed("tts_id", "ReminderID").withColumnRenamed("message_text", "body")
+    spec = ingest.declared_reminder_spec()
+    out = ingest.ingest_feed(spark, sf001, "reminders", df=feed, spec=spec)
+    assert out["log"].filter("status <> 'failed'").count() > 0
+    assert out["landing"].filter("tts_id is null").count() == 0 < out["landing"].count()
+
+
+def test_collections_stream_restarts_between_its_two_appends(spark, sf001, fresh_workspace, monkeypatch):
+    """A payment moves to another day in the batch during which the job stops."""
+    loans = silver.loans_clean(read_feed(spark, sf001, "loans"))
+    good = F.to_date(F.try_to_timestamp("payment_date", F.lit("yyyy-MM-dd"))).isNotNull()
+    first = read_feed(spark, sf001, "payments").filter(good).dropDuplicates(["payment_id"]).limit(40)
+    first = store.table(spark, "scratch", "payments").write_and_read(first)
+    later = F.col("_etl_loaded_at") + F.expr("interval 400 days")
+    moved = first.orderBy("payment_id").limit(5).withColumns({"payment_date": F.lit("2026-01-07"), "_etl_loaded_at": later})
+    moved = store.table(spark, "scratch", "moved").write_and_read(moved)
+    tables = []
+    for name, stops in (("calm", False), ("stopped", True)):
+        job = CollectionsStream(spark, store.workspace(spark, "streams", name), loans)
+        job.handle(first, 0)
+        if stops:
+            with monkeypatch.context() as m:
+                m.setattr(job.mart, "append", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+                with pytest.raises(RuntimeError):
+                    job.handle(moved, 1)
+        job.handle(moved, 1)
+        tables.append(_keys(job.current(), "lender_id", "payment_date", "payments", "total_amount"))
+    assert tables[0] == tables[1] and sum(row[2] for row in tables[1]) == 40
