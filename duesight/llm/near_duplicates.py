@@ -166,7 +166,7 @@ def duplicate_groups(docs: DataFrame, percent: int = PERCENT, words: int = WORDS
     sets = keep(shingle_sets(docs, words), "shingle_sets")
     grams = sets.agg(F.sum("n_shingles")).first()[0] or 0
     fragments = max(LEAST_FRAGMENTS, -(-grams // FRAGMENT_GRAMS))
-    shared = keep(shared_shingles(sets, max(1, -(-grams // FRAGMENT_GRAMS))), "shared_shingles")
+    shared = keep(shared_shingles(sets, fragments), "shared_shingles")
     # A set that links with another shares at least ``percent`` of its own shingles.
     able = shared.groupBy("set_key", "n").agg(F.sum(F.size("grams")).alias("common")).filter(100 * F.col("common") >= percent * F.col("n"))
     able = keep(able, "linkable_sets")
