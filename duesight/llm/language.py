@@ -82,11 +82,14 @@ def fit(texts: list[str], labels: list[str], landmarks: int = LANDMARKS, ridge:
 
 
 def training_sample(docs: DataFrame, per_language: int = SAMPLE) -> DataFrame:
-    """Up to ``per_language`` labelled texts of each language, chosen by a hash of the text."""
-    known = docs.select("text", "lang").filter("lang is not null and text is not null")
-    ids = known.select("lang", F.xxhash64("text").alias("pick"), "text")
+    """Up to ``per_language`` different labelled texts of each language, chosen by a hash of the text."""
+    known = docs.filter("lang is not null and text is not null").select("lang", F.xxhash64("text").alias("pick"), "text")
+    # Hashes are ranked without their texts, which would all meet in one task per language.
     order = Window.partitionBy("lang").orderBy("pick")
-    return ids.withColumn("nth", F.row_number().over(order)).filter(F.col("nth") <= per_language).orderBy("lang", "nth")
+    picks = known.select("lang", "pick").distinct().withColumn("nth", F.row_number().over(order)).filter(F.col("nth") <= per_language)
+    # ``per_language`` rows for each language at most.
+    chosen = known.join(F.broadcast(picks.drop("nth")), ["lang", "pick"])
+    return chosen.groupBy("lang", "pick").agg(F.min("text").alias("text")).orderBy("lang", "pick")
 
 
 def identify_rows(docs: DataFrame, model: StringKernelModel) -> DataFrame:

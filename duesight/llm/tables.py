@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame, SparkSession
 
 from duesight.sources.store import new_version_name, workspace
 
+# The folder that ``keep`` made for each table it returned.
+_made: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -24,4 +29,13 @@ def keep(df: DataFrame, name: str) -> DataFrame:
     """
     path = shared_folder(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    kept = df.sparkSession.read.schema(df.schema).parquet(path)
+    _made[kept] = path
+    return kept
+
+
+def drop(*tables: DataFrame) -> None:
+    """Delete the files of tables that ``keep`` returned, once all that reads them is written."""
+    for table in tables:
+        path = table.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(_made.pop(table))
+        path.getFileSystem(table.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
