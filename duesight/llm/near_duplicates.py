@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from duesight.llm.tables import keep, read
+from duesight.llm.tables import drop, keep, read
 
 WORDS = 5
 PERCENT = 75
@@ -141,18 +141,19 @@ def linked(pairs: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
 def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """The smallest node (set_key) reachable from each, as ``group``."""
     both = keep(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))), "links")
-    labels = nodes.select("set_key", F.col("set_key").alias("group"))
-    if both.isEmpty():
-        return keep(labels, "groups")
-    while True:
+    labels = keep(nodes.select("set_key", F.col("set_key").alias("group")), "groups")
+    changed = not both.isEmpty()
+    while changed:
         near = both.join(labels, F.col("b") == F.col("set_key")).groupBy(F.col("a").alias("set_key")).agg(F.min("group").alias("near"))
         step = labels.join(near, "set_key", "left").select("set_key", F.col("group").alias("old"), F.least("group", "near").alias("group"))
         # Follow the label's own label, which halves the remaining distance.
         hop = labels.select(F.col("set_key").alias("group"), F.col("group").alias("hop"))
-        step = keep(step.join(hop, "group").select("set_key", "old", F.least("group", "hop").alias("group")), "groups")
-        labels = step.select("set_key", "group")
-        if step.filter("old <> group").isEmpty():
-            return labels
+        step = step.join(hop, "group").select("set_key", F.least("group", "hop").alias("group"), (F.col("old") > F.least("group", "hop")).alias("moved"))
+        step = keep(step, "groups")
+        drop(labels)
+        labels, changed = step, not step.filter("moved").isEmpty()
+    drop(both)
+    return labels
 
 
 def duplicate_groups(docs: DataFrame, percent: int = PERCENT, words: int = WORDS) -> DataFrame:
@@ -166,13 +167,16 @@ def duplicate_groups(docs: DataFrame, percent: int = PERCENT, words: int = WORDS
     sets = keep(shingle_sets(docs, words), "shingle_sets")
     grams = sets.agg(F.sum("n_shingles")).first()[0] or 0
     fragments = max(LEAST_FRAGMENTS, -(-grams // FRAGMENT_GRAMS))
-    shared = keep(shared_shingles(sets, fragments), "shared_shingles")
+    every = keep(shared_shingles(sets, fragments), "shared_shingles")
+    rows = keep(sets.select("doc_id", "n_shingles", "set_key"), "set_keys")
+    drop(sets)
     # A set that links with another shares at least ``percent`` of its own shingles.
-    able = shared.groupBy("set_key", "n").agg(F.sum(F.size("grams")).alias("common")).filter(100 * F.col("common") >= percent * F.col("n"))
+    able = every.groupBy("set_key", "n").agg(F.sum(F.size("grams")).alias("common")).filter(100 * F.col("common") >= percent * F.col("n"))
     able = keep(able, "linkable_sets")
     joined = lambda c: F.flatten(F.collect_list(c)).alias(c)
-    shared = shared.join(able.select("set_key", "common"), "set_key").withColumn("fragment", F.floor(F.col("fragment") * PARTS / fragments).cast("int"))
+    shared = every.join(able.select("set_key", "common"), "set_key").withColumn("fragment", F.floor(F.col("fragment") * PARTS / fragments).cast("int"))
     shared = keep(shared.groupBy("set_key", "n", "common", "fragment").agg(joined("grams"), joined("held")), "linkable_shingles")
+    drop(every)
     # Similar sets share one of their n - ceil(percent n) + 1 first shingles in a common
     # order; here rarest first. Unshared ones come first of all and are known by number.
     prefix = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - (F.col("n") - F.col("common"))
@@ -192,8 +196,9 @@ def duplicate_groups(docs: DataFrame, percent: int = PERCENT, words: int = WORDS
         largest = sizes.groupBy("gram").agg(F.max(F.struct("m", "group", "pivot")).alias("top"), F.sum("m").alias("all"))
         largest = keep(largest.filter(F.col("all") > F.col("top.m")), "open_lists")
         left = largest.agg(F.sum("all").alias("members"), F.sum((F.col("all") - F.col("top.m")) * F.col("all")).alias("pairs")).first()
-        largest = largest.select("gram", F.col("top.group").alias("top"), "top.pivot")
-        member = keep(member.join(largest, "gram"), "open_shingles")
+        tops = largest.select("gram", F.col("top.group").alias("top"), "top.pivot")
+        member = keep(member.join(tops, "gram"), "open_shingles")
+        drop(largest)
         if (left.pairs or 0) <= PAIRS_A_MEMBER * (left.members or 0) or 2 * left.pairs > before:
             break
         before = left.pairs
@@ -202,6 +207,7 @@ def duplicate_groups(docs: DataFrame, percent: int = PERCENT, words: int = WORDS
         new = keep(linked(stars, shared, percent), "star_links")
         if new.isEmpty():
             break
+        drop(member)
         links = new if links is None else links.unionByName(new)
         groups, turn = components(able, links), turn + 1
 
@@ -212,10 +218,10 @@ def duplicate_groups(docs: DataFrame, percent: int = PERCENT, words: int = WORDS
     apart = (F.col("x_group") != F.col("y_group")) & enough
     rest = x.join(y, "gram").filter(apart).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     rest = keep(linked(rest, shared, percent), "other_links")
+    drop(member, first, shared)
     groups = components(able, rest if links is None else links.unionByName(rest))
 
-    rows = sets.select("doc_id", "n_shingles", "set_key").join(groups, "set_key", "left")
-    rows = rows.withColumn("group", F.coalesce("group", "set_key"))
+    rows = rows.join(groups, "set_key", "left").withColumn("group", F.coalesce("group", "set_key"))
     least = rows.filter("n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("least"))
     own = F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id"))
     return rows.join(least, "group", "left").select("doc_id", "n_shingles", own.alias("component_id"))
