@@ -187,9 +187,10 @@ def duplicate_groups(docs: DataFrame, percent: int = PERCENT, words: int = WORDS
 
     # Link the members of each shingle's list with one pivot of the list's largest group,
     # another one each time, while that halves the pairs left between groups.
-    groups, links, turn, before = able.select("set_key", F.col("set_key").alias("group")), None, 0, float("inf")
+    # A list whose members are all in one group stays so and is left out from then on.
+    links, turn, before = None, 0, float("inf")
+    rows_left, member = first, first.withColumn("group", F.col("set_key"))
     while True:
-        member = first.join(groups, "set_key")
         sizes = member.groupBy("gram", "group").agg(
             F.count(F.lit(1)).alias("m"), F.min(F.struct(F.xxhash64("set_key", F.lit(turn)), "set_key", "n")).alias("pivot")
         )
@@ -198,7 +199,8 @@ def duplicate_groups(docs: DataFrame, percent: int = PERCENT, words: int = WORDS
         left = largest.agg(F.sum("all").alias("members"), F.sum((F.col("all") - F.col("top.m")) * F.col("all")).alias("pairs")).first()
         tops = largest.select("gram", F.col("top.group").alias("top"), "top.pivot")
         member = keep(member.join(tops, "gram"), "open_shingles")
-        drop(largest)
+        drop(largest, rows_left)
+        rows_left = member
         if (left.pairs or 0) <= PAIRS_A_MEMBER * (left.members or 0) or 2 * left.pairs > before:
             break
         before = left.pairs
@@ -207,9 +209,9 @@ def duplicate_groups(docs: DataFrame, percent: int = PERCENT, words: int = WORDS
         new = keep(linked(stars, shared, percent), "star_links")
         if new.isEmpty():
             break
-        drop(member)
         links = new if links is None else links.unionByName(new)
         groups, turn = components(able, links), turn + 1
+        member = rows_left.select("set_key", "n", "rest", "gram").join(groups.select("set_key", "group"), "set_key")
 
     x = member.filter("group <> top").select("gram", F.col("set_key").alias("a"), F.col("n").alias("x_n"), F.col("rest").alias("x_rest"), F.col("group").alias("x_group"))
     y = member.select("gram", F.col("set_key").alias("b"), F.col("n").alias("y_n"), F.col("rest").alias("y_rest"), F.col("group").alias("y_group"))
@@ -218,7 +220,7 @@ def duplicate_groups(docs: DataFrame, percent: int = PERCENT, words: int = WORDS
     apart = (F.col("x_group") != F.col("y_group")) & enough
     rest = x.join(y, "gram").filter(apart).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     rest = keep(linked(rest, shared, percent), "other_links")
-    drop(member, first, shared)
+    drop(rows_left, shared)
     groups = components(able, rest if links is None else links.unionByName(rest))
 
     rows = rows.join(groups, "set_key", "left").withColumn("group", F.coalesce("group", "set_key"))
