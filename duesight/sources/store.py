@@ -9,8 +9,8 @@ folder, and the version is published afterwards by creating an empty commit
 marker named after it. Readers take the greatest committed version, so they
 never see a half-written table, a job never overwrites a path it is reading,
 and a job that dies mid-write leaves only an unpublished folder behind.
-Nothing is ever deleted by the library; pruning old versions is left to the
-operators of the shared folder.
+Versions are never deleted here; pruning old ones is left to the operators of
+the shared folder.
 """
 
 from __future__ import annotations
