@@ -29,7 +29,8 @@ TEMPLATES = {
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
     "Unlicense": "This is free and unencumbered software released into the public domain",
 }
-NOTICE = r"(?i)[^\n.]{0,200}(?:licen[sc]ed?\b|public domain|SPDX-License-Identifier)[^\n]{0,200}"
+CUE = r"(?:licen[sc]ed?\b|public domain|SPDX-License-Identifier)"
+NOTICE = rf"(?i)[^\n.]{{0,200}}{CUE}[^\n]{{0,200}}"
 LICENSE_FILE = r"(?i)^(licen[sc]e|copying|notice)([.-][^/]*)?$"
 LEAST = 0.6
 
@@ -53,7 +54,10 @@ def matched_notices(files: DataFrame, templates: Mapping[str, str] = TEMPLATES,
     # As many rows as the templates have words.
     known = F.broadcast(known.join(norms, "license").select("license", "term", "idf", (F.col("weight") / F.col("norm")).alias("unit")))
 
-    notices = files.select("path", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(NOTICE), F.lit(0)))).alias("notice"))
+    # Looking for a cue is much cheaper than for the words around it, so only lines with one are cut into notices.
+    cued = files.filter(F.col("text").rlike(f"(?i){CUE}"))
+    lines = cued.select("path", F.explode(F.filter(F.split("text", "\n"), lambda line: line.rlike(f"(?i){CUE}"))).alias("line"))
+    notices = lines.select("path", F.explode(F.regexp_extract_all("line", F.lit(NOTICE), F.lit(0))).alias("notice")).distinct()
     # Only the words around the cue that licence texts use count, so a notice inside a long line still matches.
     words = notices.select("path", "notice", F.explode(terms(F.col("notice"))).alias("term")).groupBy("path", "notice", "term").agg(F.count(F.lit(1)).alias("n"))
     hits = words.join(known, "term")
