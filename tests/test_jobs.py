@@ -38,7 +38,7 @@ def test_refresh_in_two_steps_equals_one_catch_up(spark, sf001, fresh_workspace)
     stepped = incremental.bronze_or_empty(spark, sf001, "loans")
     log = incremental.FeedState(spark, sf001, "loans").run_log()
     assert log.count() == len(batches)
-    plan = plan_runs(feed)
+    (plan,) = plan_runs(feed)
     assert stepped.count() == plan.rows.count()
     marks = {r.run_batch_id: r.mark_after for r in log.collect()}
     assert marks == {r.run_batch_id: r.mark_after for r in plan.runs.collect()}
@@ -48,12 +48,13 @@ def test_refresh_survives_a_stop_between_append_and_mark(spark, sf001, fresh_wor
     """Bronze files written by a job that stopped before logging its runs are never read."""
     state = incremental.FeedState(spark, sf001, "calls")
     feed = read_feed(spark, sf001, "calls")
-    orphan = plan_runs(feed).rows.drop("batch_id", "_etl_loaded_at").withColumnRenamed(
+    (plan,) = plan_runs(feed)
+    orphan = plan.rows.drop("batch_id", "_etl_loaded_at").withColumnRenamed(
         "run_batch_id", "batch_id"
     ).withColumnRenamed("run_loaded_at", "_etl_loaded_at")
     orphan.write.partitionBy("batch_id").parquet(f"{state.bronze_path}/attempt=astopped")
     incremental.refresh_feed(spark, sf001, "calls")
-    assert incremental.bronze_or_empty(spark, sf001, "calls").count() == plan_runs(feed).rows.count()
+    assert incremental.bronze_or_empty(spark, sf001, "calls").count() == plan.rows.count()
 
 
 def test_refreshed_silver_counts_only_extracted_rows(spark, sf001, fresh_workspace):
@@ -63,6 +64,17 @@ def test_refreshed_silver_counts_only_extracted_rows(spark, sf001, fresh_workspa
     assert set(_keys(loans, "loan_id")) <= set(_keys(full, "loan_id"))
 
 
+def test_capped_refresh_stores_each_run_and_catches_up(spark, sf001, fresh_workspace):
+    feed = read_feed(spark, sf001, "loans").orderBy("batch_id", "loan_id", "updated_at").limit(25)
+    feed = feed.withColumn("batch_id", F.floor(F.col("batch_id") / 20))
+    incremental.refresh_feed(spark, sf001, "loans", cap=1, feed_df=feed)
+    log = incremental.FeedState(spark, sf001, "loans").run_log()
+    runs = [r.rows_extracted for r in log.collect()]
+    assert len(runs) == feed.select("batch_id").distinct().count() and sum(runs) > 0
+    assert log.select("attempt").distinct().count() > 1  # some runs hit the cap
+    assert incremental.bronze_or_empty(spark, sf001, "loans").count() == sum(runs)
+
+
 def test_message_runs_never_append(spark, sf001, fresh_workspace):
     out = incremental.refresh_messages_incremental(spark, sf001)
     assert out.filter("appended").count() == 0

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import Counter
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from duesight.operators.extract import EPOCH, change_batch, plan_runs
+from duesight.operators.extract import EPOCH, change_batch, plan_runs, rejected_runs
 from duesight.operators.latest import latest_version
 from duesight.operators.merge import (
     additive_merge,
@@ -88,34 +89,35 @@ def _random_rows(seed):
 
 
 def test_plan_runs_matches_run_by_run_simulation(spark):
-    for seed, cap in [(1, None), (2, 1000), (3, 4), (4, 2)]:
+    for seed, cap in [(1, None), (2, 1000), (3, 4), (4, 2), (6, 7)]:
         rows = _random_rows(seed)
-        plan = plan_runs(_feed(spark, rows), cap=cap)
+        steps = list(plan_runs(_feed(spark, rows), cap=cap))
         got = {
-            r.run_batch_id: (_utc(r.mark_before), r.rows_extracted, _utc(r.mark_after)) for r in plan.runs.collect()
+            r.run_batch_id: (_utc(r.mark_before), r.rows_extracted, _utc(r.mark_after))
+            for step in steps for r in step.runs.collect()
         }
         expect = _simulate_runs(rows, cap)
         assert got == expect, (seed, cap)
-        assert plan.rows.count() == sum(v[1] for v in expect.values())
+        written = Counter(r.run_batch_id for step in steps for r in step.rows.collect())
+        assert written == {b: v[1] for b, v in expect.items() if v[1]}
 
 
-def test_plan_runs_without_advancing_mark(spark):
-    rows = _random_rows(5)
-    for cap in (None, 10):
-        plan = plan_runs(_feed(spark, rows), cap=cap, advance=False)
-        got = {r.run_batch_id: r.rows_extracted for r in plan.runs.collect()}
+def test_rejected_runs_see_everything_past_the_mark_again(spark):
+    for seed, cap in [(5, None), (5, 10), (7, 3), (8, 1)]:
+        rows = _random_rows(seed)
+        got = {r.run_batch_id: r.rows_extracted for r in rejected_runs(_feed(spark, rows), cap=cap).collect()}
         expect = {b: v[1] for b, v in _simulate_runs(rows, cap, advance=False).items()}
         assert got == expect
 
 
 def test_plan_runs_resumes_from_stored_mark(spark):
-    rows = _random_rows(6)
-    feed = _feed(spark, rows)
-    first = plan_runs(feed, upto=6)
-    last = max(first.runs.collect(), key=lambda r: r.run_batch_id)
-    rest = plan_runs(feed, start_mark=_utc(last.mark_after), runs_after=last.run_batch_id)
-    both = {r.run_batch_id: r.rows_extracted for r in first.runs.collect() + rest.runs.collect()}
-    assert both == {b: v[1] for b, v in _simulate_runs(rows, None).items()}
+    for cap in (None, 4):
+        rows = _random_rows(9)
+        feed = _feed(spark, rows)
+        last = [r for step in plan_runs(feed, upto=6, cap=cap) for r in step.runs.collect()][-1]
+        rest = plan_runs(feed, start_mark=_utc(last.mark_after), runs_after=last.run_batch_id, cap=cap)
+        got = {r.run_batch_id: r.rows_extracted for step in rest for r in step.runs.collect()}
+        assert got == {b: v[1] for b, v in _simulate_runs(rows, cap).items() if b > last.run_batch_id}
 
 
 def test_change_batch_keeps_ties_with_last_row(spark):
