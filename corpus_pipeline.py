@@ -38,7 +38,7 @@ def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token pieces with their places in sequences of 4096 ids."""
+    """Token pieces: their ids and their places in sequences of 4096 ids."""
     return packing.pack_documents(docs, default_tokenizer())
 
 

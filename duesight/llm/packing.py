@@ -215,11 +215,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, groups: int = GROUP
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
-    """Every piece of ``docs`` with a checksum of its ids and its place in a sequence."""
-    pieces = token_pieces(docs, tokenizer, capacity)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+    """Every piece of ``docs`` with its ids and its place in a sequence."""
+    return pack_pieces(token_pieces(docs, tokenizer, capacity), capacity)
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents packed into sequences of 4096 ids."""
-    return pack_documents(read(spark, tables_dir, "documents"), default_tokenizer())
+    """All documents packed into sequences of 4096 ids, with a checksum for each piece's ids."""
+    packed = pack_documents(read(spark, tables_dir, "documents"), default_tokenizer())
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
