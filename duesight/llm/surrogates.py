@@ -3,7 +3,9 @@
 Every entity gets one surrogate, derived from a secret key, wherever it occurs, and
 two entities never share one. Digits stay digits, letters keep their case, a phone
 number keeps its country code and punctuation, a card number keeps whether its
-check digit holds, and a name after a title keeps gender and script.
+check digit holds, and a name after a title keeps gender and script. Each part of a
+name has its own surrogate, which also replaces that part where it stands alone in
+the same text.
 """
 
 from __future__ import annotations
@@ -17,23 +19,32 @@ from duesight.llm.tables import keep, read
 
 WOMEN = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|г-жа"
 MEN = "Mr|Herr|Monsieur|Señor|Sr|г-н"
-SECRET_NAMES = "password|passwd|secret|token|api_key|apikey"
+TITLE = rf"(?:{WOMEN}|{MEN})\.? (?:(?:Dr|Prof)\b\.? ?)*"
+# One part of a name (McDonald, O'Brien), and what may stand before it: initials and particles.
+PART = r"\p{Lu}(?:[\p{L}\p{M}]|['’]\p{Lu})+"
+LEAD = r"(?:\p{Lu}\. ?|(?:von|van|der|den|de|la|del|di|da|al|bin) |d['’]|al-)*"
+NAME = rf"{LEAD}{PART}(?:(?: (?!(?:{WOMEN}|{MEN})\b)|-){LEAD}{PART}){{0,4}}"
+SECRET_NAMES = "password|passwd|pwd|passphrase|secret(?:[ _-]?key)?|token|(?:api|access|private)[ _-]?key"
+# From the secret's name to its value; the name may be quoted, as in JSON.
+ASSIGN = r"[\"']?\s{0,3}[=:]\s{0,3}[\"']?"
+GROUP = "[0-9A-Fa-f]{1,4}"
 # What each kind looks like; at one place the first that fits wins. Secrets and
 # names are found with the word before them, which stays.
 KINDS = {
-    "secret": rf"(?i:{SECRET_NAMES})\s{{0,3}}[=:]\s{{0,3}}[\"']?[^\s\"'=:][^\s\"']{{7,}}",
+    "secret": rf"(?i:{SECRET_NAMES}){ASSIGN}[^\s\"'=:][^\s\"']{{7,}}",
     "access_key": r"(?:AKIA|ASIA)[A-Z0-9]{16}\b|(?:ghp|gho|ghs)_[A-Za-z0-9]{36}\b|sk-[A-Za-z0-9_-]{20,}",
-    "name": rf"(?:{WOMEN}|{MEN})\.? \p{{Lu}}\p{{Ll}}+",
+    "name": TITLE + NAME,
     "email": r"[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
     "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "ip": r"(?<!\.)(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
+    "ipv6": rf"(?=[A-Fa-f:]*\d)(?:(?:{GROUP}:){{7}}{GROUP}|(?:{GROUP}:){{1,6}}(?::{GROUP}){{1,6}}|(?:{GROUP}:){{2,7}}:)(?![\p{{L}}\p{{N}}:])",
     "ssn": r"(?<!-)\d{3}-\d{2}-\d{4}(?![\d-])",
     "card": r"(?<!-)\d(?:[ -]?\d){12,18}(?![\d-])",
     "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)|\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)",
 }
 # None starts inside a word, which spares most places of a text the comparison.
 ANY = r"(?<![\p{L}\p{N}])(?:" + "|".join(KINDS.values()) + ")"
-BEFORE = rf"^((?i:{SECRET_NAMES})\s*[=:]\s*[\"']?|(?:{WOMEN}|{MEN})\.? (?=\p{{Lu}}))"
+BEFORE = rf"^((?i:{SECRET_NAMES}){ASSIGN}|{TITLE})"
 DIGITS = ("phone", "card", "ssn")
 ROUNDS = 50
 
@@ -41,12 +52,13 @@ ROUNDS = 50
 def kind_of(found: Column) -> Column:
     """The kind of a matched string, from its own characters."""
     tests = {
-        "secret": found.rlike(f"^(?i:{SECRET_NAMES})\\s*[=:]"),
-        "name": found.rlike(rf"^({WOMEN}|{MEN})\.? \p{{Lu}}"),
+        "secret": found.rlike(f"^(?i:{SECRET_NAMES}){ASSIGN}"),
+        "name": found.rlike(f"^{TITLE}{NAME}"),
         "email": found.contains("@") & ~found.rlike(r"\s"),
         "access_key": found.rlike("^(AKIA|ASIA)[A-Z0-9]{16}$|^gh[pos]_|^sk-"),
         "iban": found.rlike(r"^[A-Z]{2}\d{2}[ A-Z0-9]{10,}$"),
         "ip": found.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"),
+        "ipv6": found.rlike("^[0-9A-Fa-f]+:[0-9A-Fa-f:]+$"),
         "ssn": found.rlike(r"^\d{3}-\d{2}-\d{4}$"),
         "phone": found.rlike(r"^[+(]|^\d{3}[ .-]\d{3}[ .-]\d{4}$"),
         "card": found.rlike(r"^[\d -]+$"),
@@ -57,7 +69,7 @@ def kind_of(found: Column) -> Column:
 def identity(kind: Column, found: Column) -> Column:
     """Spellings of one entity share this value: digits of a number, an address in lower case."""
     digits = F.regexp_replace(found, r"\D", "")
-    return F.when(kind.isin(*DIGITS), digits).when(kind == "email", F.lower(found)).otherwise(found)
+    return F.when(kind.isin(*DIGITS), digits).when(kind.isin("email", "ipv6"), F.lower(found)).otherwise(found)
 
 
 def digest_byte(digest: Column, i: Column) -> Column:
@@ -119,6 +131,7 @@ def candidate(key: str, attempt: Column) -> Column:
         .when(kind == "access_key", F.concat(F.substring(value, 1, 4), F.substring(plain, F.lit(5), F.length(value))))
         .when(kind == "iban", F.concat(F.substring(value, 1, 2), F.substring(plain, F.lit(3), F.length(value))))
         .when(kind == "ip", F.array_join(octets, "."))
+        .when(kind == "ipv6", F.regexp_replace(F.concat(F.lit("fd"), F.substring(digest, 1, 30)), "(.{4})(?!$)", "$1:"))
         .when(kind == "card", card)
         .when(kind == "phone", F.concat(F.substring(value, 1, 1), F.substring(plain, F.lit(2), F.length(value))))
         .when(kind == "name", name)
@@ -150,15 +163,23 @@ def formatted(found: Column, kind: Column, surrogate: Column) -> Column:
     """The surrogate in the spelling of this occurrence."""
     place = lambda i: F.length(F.regexp_replace(F.substring(found, F.lit(1), i + 1), r"\D", ""))
     filled = F.transform(F.split(found, ""), lambda c, i: F.when(c.rlike("[0-9]"), F.substring(surrogate, place(i), F.lit(1))).otherwise(c))
-    shout = (kind == "email") & (found == F.upper(found))
+    shout = kind.isin("email", "ipv6") & (found == F.upper(found))
     return F.when(kind.isin(*DIGITS), F.array_join(filled, "")).when(shout, F.upper(surrogate)).otherwise(surrogate)
 
 
+def replace_lone_names(text: Column, names: Column) -> Column:
+    """``text`` with each whole word that is a key of the map ``names`` replaced by its value."""
+    word = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join(F.map_keys(names), "|"), F.lit(r")(?![\p{L}\p{N}])"))
+    new = F.transform(F.regexp_extract_all(text, word, F.lit(0)), lambda found: names[found])
+    pieces = F.zip_with(F.split(text, word, -1), F.concat(new, F.array(F.lit(""))), lambda a, b: F.concat(a, b))
+    return F.when(F.size(names) > 0, F.array_join(pieces, "")).otherwise(text)
+
+
 def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with every detected entity in ``text`` replaced; other columns and rows stay.
 
     Null and empty texts, and texts without entities, come back unchanged. Equal
-    texts get equal results, whatever their ids.
+    texts get equal results, whatever their ids. Initials in a name are left out.
     """
     columns = docs.columns
     hit = F.coalesce(F.col("text").rlike(ANY), F.lit(False))
@@ -169,16 +190,28 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     before = F.when(F.col("kind").isin("secret", "name"), F.regexp_extract("all", BEFORE, 1)).otherwise("")
     spots = spots.withColumn("before", before).withColumn("found", F.substring("all", F.length("before") + 1, F.length("all")))
     gender = F.when(F.col("kind") != "name", "").when(F.col("before").rlike(f"^({WOMEN})\\b"), "woman").otherwise("man")
-    spots = spots.select("_text_key", "at", "before", "found", "kind", gender.alias("gender"), identity(F.col("kind"), F.col("found")).alias("value"))
+    # A name is cut into its parts, each with what stands before it.
+    parts = F.when(F.col("kind") == "name", F.regexp_extract_all("found", F.lit(f"[ -]?{LEAD}{PART}"), F.lit(0))).otherwise(F.array("found"))
+    spots = spots.withColumn("gender", gender).select("_text_key", "at", "before", "kind", "gender", F.posexplode(parts).alias("part", "piece"))
+    found = F.when(F.col("kind") == "name", F.regexp_extract("piece", f"({PART})$", 1)).otherwise(F.col("piece"))
+    lead = F.regexp_replace(F.expr("left(piece, length(piece) - length(found))"), r"\p{Lu}\. ?", "")
+    before = F.concat(F.when(F.col("part") == 0, F.col("before")).otherwise(""), lead)
+    spots = spots.withColumn("found", found).withColumn("before", before)
+    spots = spots.select("_text_key", "at", "part", "before", "found", "kind", "gender", identity(F.col("kind"), F.col("found")).alias("value"))
     spots = keep(spots, "entities")
     names = keep(assign_surrogates(keep(spots.select("kind", "gender", "value").distinct(), "entity_values"), key), "surrogate_values")
-    new = spots.join(names, ["kind", "gender", "value"]).select(
-        "_text_key", F.struct("at", F.concat("before", formatted(F.col("found"), F.col("kind"), F.col("surrogate"))).alias("new")).alias("spot")
-    )
-    new = new.groupBy("_text_key").agg(F.array_sort(F.collect_list("spot"))["new"].alias("_new"))
-    between = F.split("text", ANY, -1)
-    text = F.array_join(F.zip_with(between, F.concat("_new", F.array(F.lit(""))), lambda a, b: F.concat(a, b)), "")
+    surrogate = formatted(F.col("found"), F.col("kind"), F.col("surrogate"))
+    new = spots.join(names, ["kind", "gender", "value"])
+    # A part that a text gives to both genders stands alone as one of them.
+    lone = new.filter("kind = 'name'").groupBy("_text_key", "value").agg(F.min_by("surrogate", F.struct("at", "part")).alias("surrogate"))
+    lone = lone.groupBy("_text_key").agg(F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("_names"))
+    new = new.select("_text_key", F.struct("at", "part", F.concat("before", surrogate).alias("new")).alias("spot"))
+    new = new.groupBy("_text_key").agg(F.collect_list("spot").alias("_new")).join(lone, "_text_key", "left")
+    # The text between two entities comes before the parts of the second one.
+    between = F.transform(F.split("text", ANY, -1), lambda t, i: F.struct(i.alias("at"), F.lit(-1).alias("part"), t.alias("new")))
+    text = F.array_join(F.array_sort(F.concat(between, "_new"))["new"], "")
     done = marked.join(new, "_text_key").withColumn("text", text)
+    done = done.withColumn("text", F.when(F.col("_names").isNull(), F.col("text")).otherwise(replace_lone_names(F.col("text"), F.col("_names"))))
     return clean.unionByName(done.select(*(F.col(f"`{c}`") for c in columns)))
 
 
