@@ -74,50 +74,50 @@ def place_counts(counts: dict[int, int], owners: list[int], shards: int) -> list
 
 
 def shard_rows(docs: DataFrame, shards: int, points: int = POINTS) -> DataFrame:
-    """Add nothing, lose nothing: doc_id, size, text_crc32, shard and slot of every row.
+    """``docs`` with the shard of every row and its slot there.
 
-    Size is the text's UTF-8 bytes plus 16. Null texts count as empty, null and
-    repeated ids are placed like any other row, an empty table stays empty. The
-    salt splits the rows of an id that repeats often.
+    All rows and columns stay. Null and repeated ids are placed like any other row,
+    an empty table stays empty. The salt splits the rows of an id that repeats often.
     """
     spark = docs.sparkSession
     owners = ring_owners(shards, points)
-    text = F.coalesce(F.col("text"), F.lit(""))
-    rows = keep(
-        docs.select(
-            F.col("doc_id").cast("long").alias("doc_id"),
-            (F.octet_length(text) + 16).cast("long").alias("size"),
-            F.crc32(text.cast("binary")).alias("text_crc32"),
-            F.pmod(F.xxhash64("doc_id"), F.lit(len(owners))).cast("int").alias("place"),
-            F.pmod(F.monotonically_increasing_id(), F.lit(SALTS)).cast("int").alias("salt"),
-        ),
-        "ring_rows",
-    )
-    cells = rows.groupBy("place", "salt").agg(F.count(F.lit(1)).alias("n"))
-    earlier = Window.partitionBy("place").orderBy("salt").rowsBetween(Window.unboundedPreceding, -1)
-    cells = keep(cells.withColumn("skip", F.coalesce(F.sum("n").over(earlier), F.lit(0))), "ring_cells")
+    place = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(len(owners))).cast("int")
+    salt = F.pmod(F.monotonically_increasing_id(), F.lit(SALTS)).cast("int")
+    rows = keep(docs.withColumns({"_place": place, "_salt": salt}), "ring_rows")
+    cells = rows.groupBy("_place", "_salt").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("_place").orderBy("_salt").rowsBetween(Window.unboundedPreceding, -1)
+    cells = keep(cells.withColumn("_skip", F.coalesce(F.sum("_n").over(earlier), F.lit(0))), "ring_cells")
     # One row for each place of the ring at most.
-    counts = {r.place: r.n for r in cells.groupBy("place").agg(F.sum("n").alias("n")).collect()}
+    counts = {r["_place"]: r.n for r in cells.groupBy("_place").agg(F.sum("_n").alias("n")).collect()}
     moves = spark.createDataFrame(
-        place_counts(counts, owners, shards), "place int, low long, high long, shard int, first long"
+        place_counts(counts, owners, shards), "_from int, _low long, _high long, _shard int, _first long"
     )
-    order = Window.partitionBy("place", "salt").orderBy("doc_id", "text_crc32", "size")
-    ranked = rows.withColumn("at", F.row_number().over(order) - 1)
-    ranked = ranked.join(F.broadcast(cells.select("place", "salt", "skip")), ["place", "salt"])
-    ranked = ranked.withColumn("rank", F.col("at") + F.col("skip"))
+    order = Window.partitionBy("_place", "_salt").orderBy("doc_id", F.xxhash64("text"))
+    ranked = rows.withColumn("_at", F.row_number().over(order) - 1)
+    ranked = ranked.join(F.broadcast(cells.select("_place", "_salt", "_skip")), ["_place", "_salt"])
+    ranked = ranked.withColumn("_rank", F.col("_at") + F.col("_skip"))
     placed = ranked.join(
-        F.broadcast(moves.withColumnRenamed("place", "from_place")),
-        (F.col("place") == F.col("from_place")) & (F.col("rank") >= F.col("low")) & (F.col("rank") < F.col("high")),
+        F.broadcast(moves),
+        (F.col("_place") == F.col("_from")) & (F.col("_rank") >= F.col("_low")) & (F.col("_rank") < F.col("_high")),
     )
     return placed.select(
-        "doc_id", "size", "text_crc32", "shard", (F.col("first") + F.col("rank") - F.col("low")).alias("slot")
+        *(F.col(f"`{c}`") for c in docs.columns),
+        F.col("_shard").alias("shard"),
+        (F.col("_first") + F.col("_rank") - F.col("_low")).alias("slot"),
     )
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents in 40 shards whose row counts differ by one at most."""
+    """All documents in 40 shards whose row counts differ by one at most.
+
+    Texts are given by size (UTF-8 bytes plus 16) and checksum; a null text counts as empty.
+    """
     placed = shard_rows(read(spark, tables_dir, "documents"), 40)
+    text = F.coalesce(F.col("text"), F.lit(""))
     return placed.select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.col("doc_id").cast("long").alias("doc_id"),
+        (F.octet_length(text) + 16).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
