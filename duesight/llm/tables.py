@@ -39,3 +39,14 @@ def drop(*tables: DataFrame) -> None:
     for table in tables:
         path = table.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(_made.pop(table))
         path.getFileSystem(table.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def unused(df: DataFrame, *names: str) -> list[str]:
+    """``names``, each with underscores added until no column of ``df`` has that name."""
+    taken = {c.lower() for c in df.columns}
+    out = []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        out.append(name)
+    return out
