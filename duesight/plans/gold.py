@@ -402,14 +402,19 @@ def build_marts(
     }
 
 
-def publish_mart(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+def mart_table(spark: SparkSession, tables_dir: str, name: str) -> store.VersionedTable:
+    """Where a mart of the feeds in ``tables_dir`` is published."""
+    return store.table(spark, store.source_tag(tables_dir), "gold", name)
+
+
+def publish_mart(spark: SparkSession, tables_dir: str, name: str, df: DataFrame) -> DataFrame:
     """Publish a mart; dated marts keep the dates the new rows do not cover.
 
     The lender and agent marts are replaced whole. The branch and HR marts
     are partitioned by report date and keep earlier dates: the new version is
     the new rows plus the old rows of other dates.
     """
-    t = store.table(spark, "gold", name)
+    t = mart_table(spark, tables_dir, name)
     if name in ("manager_branch_summary", "hr_agent_performance_daily"):
         return t.write_keeping_other(df, "report_date").select(*df.columns)
     return t.write_and_read(df).select(*df.columns)
@@ -425,13 +430,13 @@ def _inputs(spark: SparkSession, tables_dir: str):
 def lender_portfolio_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     silver, _, _ = _inputs(spark, tables_dir)
     mart = lender_portfolio_summary(silver["loans_clean"], silver["payments_clean"])
-    return publish_mart(spark, "lender_portfolio_summary", mart)
+    return publish_mart(spark, tables_dir, "lender_portfolio_summary", mart)
 
 
 def agent_assigned_loans_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     silver, agents, crm = _inputs(spark, tables_dir)
     mart = agent_assigned_loans(silver["loans_clean"], silver["calls_analyzed"], agents, crm)
-    return publish_mart(spark, "agent_assigned_loans", mart)
+    return publish_mart(spark, tables_dir, "agent_assigned_loans", mart)
 
 
 def manager_branch_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -439,7 +444,7 @@ def manager_branch_summary_job(spark: SparkSession, tables_dir: str) -> DataFram
     mart = manager_branch_summary(
         silver["loans_clean"], silver["calls_analyzed"], silver["payments_clean"], agents
     )
-    return publish_mart(spark, "manager_branch_summary", mart)
+    return publish_mart(spark, tables_dir, "manager_branch_summary", mart)
 
 
 def hr_agent_performance_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -447,7 +452,7 @@ def hr_agent_performance_daily_job(spark: SparkSession, tables_dir: str) -> Data
     mart = hr_agent_performance_daily(
         silver["loans_clean"], silver["calls_analyzed"], silver["payments_clean"]
     )
-    return publish_mart(spark, "hr_agent_performance_daily", mart)
+    return publish_mart(spark, tables_dir, "hr_agent_performance_daily", mart)
 
 
 def lender_portfolio_as_written_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -48,6 +48,12 @@ def required_rules(df: DataFrame, spec: FeedSpec) -> list[Rule]:
     return [Rule(f"required:{c}", ERROR, broken(c)) for c in spec.required_ingest]
 
 
+def with_required_columns(df: DataFrame, spec: FeedSpec) -> DataFrame:
+    """``df`` with the required columns it lacks, without values."""
+    absent = [c for c in spec.required_ingest if c not in df.columns]
+    return df.withColumns({c: F.lit(None).cast("string") for c in absent})
+
+
 def positive_rule(column: str) -> Rule:
     """Missing, unparseable ('2,50,000', 'N/A') or not above zero."""
     value = to_double(column)
@@ -121,23 +127,34 @@ def feed_rule_frame(
     feed: str,
     as_of_date: dt.date = DEFAULT_AS_OF_DATE,
     df: DataFrame | None = None,
+    known_loans: DataFrame | None = None,
 ) -> tuple[DataFrame, list[Rule]]:
-    """A feed's rows with helper columns, and every rule of the feed."""
+    """A feed's rows with helper columns, and every rule of the feed.
+
+    Calls must name a loan of ``known_loans`` (its column loan_id; default: the loan feed).
+    """
     spec = FEEDS[feed]
     if df is None:
         df = read_feed(spark, tables_dir, feed)
+    required = required_rules(df, spec)
+    given, df = set(df.columns), with_required_columns(df, spec)
     df = with_repeated_key(df, spec)
     dup_severity = ERROR if feed == "loans" else INFO
-    rules = required_rules(df, spec)
+    # Each rule with a column it needs.
+    rules: list[tuple[str, Rule]] = []
     if feed == "loans":
-        rules += [positive_rule("principal_amount"), interest_rate_rule()]
-        rules += disbursement_rules(as_of_date)
-        rules += [status_domain_rule(), phone_warning()]
+        rules += [("principal_amount", positive_rule("principal_amount")), ("interest_rate", interest_rate_rule())]
+        rules += [("disbursement_date", r) for r in disbursement_rules(as_of_date)]
+        rules += [("loan_status", status_domain_rule()), ("phone_number", phone_warning())]
     elif feed == "payments":
-        rules += [positive_rule("amount")]
+        rules += [("amount", positive_rule("amount"))]
     elif feed == "calls":
-        df = with_known_loan(df, read_feed(spark, tables_dir, "loans"))
-        rules += [duration_rule(df), transcript_rule(), Rule("unknown_loan", ERROR, F.col("_unknown_loan"))]
+        df = with_known_loan(df, read_feed(spark, tables_dir, "loans") if known_loans is None else known_loans)
+        rules += [("loan_id", Rule("unknown_loan", ERROR, F.col("_unknown_loan")))]
+        rules += [(c, duration_rule(df)) for c in ("call_duration_sec", "duration_seconds") if c in given][:1]
+        if "transcript" in given:
+            rules += [("call_status", transcript_rule())]
+    rules = required + [rule for column, rule in rules if column in given]
     rules.append(Rule("unique_key", dup_severity, F.col("_repeated")))
     return df, rules
 
@@ -235,44 +252,14 @@ def missing_phone_warnings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------- per-file reports
 
-# Rule family of each row rule, the name reports and logs use.
-RULE_FAMILIES = {
-    "required": "blank_required_values",
-    "unique_key": "duplicate_key_rows",
-    "positive": "non_positive_amounts",
-    "range": "range_violations",
-    "date": "date_window_violations",
-    "allowed": "loan_status_domain",
-    "transcript_required": "completed_call_transcript",
-    "unknown_loan": "orphan_call_loans",
-    "warning": "missing_phone_warnings",
-}
-
-
-def rule_family(rule_name: str) -> str:
-    """The family of a row rule: 'required:loan_id' belongs to 'blank_required_values'.
-
-    A rule of no known family is a family of its own.
-    """
-    return RULE_FAMILIES.get(rule_name.split(":")[0], rule_name)
-
 
 def hits_column(rules: list[Rule]) -> F.Column:
-    """The distinct rule families (with severity) a row breaks, as an array."""
-    return F.array_distinct(
-        F.filter(
-            F.array(
-                *[
-                    F.when(
-                        F.coalesce(r.broken, F.lit(False)),
-                        F.struct(F.lit(rule_family(r.name)).alias("rule"), F.lit(r.severity).alias("severity")),
-                    )
-                    for r in rules
-                ]
-            ),
-            lambda x: x.isNotNull(),
-        )
-    )
+    """The rules (with severity) a row breaks, as an array."""
+    broken = [
+        F.when(F.coalesce(r.broken, F.lit(False)), F.struct(F.lit(r.name).alias("rule"), F.lit(r.severity).alias("severity")))
+        for r in rules
+    ]
+    return F.filter(F.array(*broken), lambda x: x.isNotNull())
 
 
 def rule_hits(
@@ -281,16 +268,15 @@ def rule_hits(
     feed: str,
     df: DataFrame | None = None,
     extra_rules: Sequence[Rule] = (),
+    known_loans: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per feed row: source_file, record_id and the rule families it breaks.
+    """One row per feed row: source_file, record_id and the rules it breaks.
 
-    Families are named after the row-rule queries (``blank_required_values``,
-    ``loan_status_domain``, ...); a row breaking two rules of one family
-    counts once for it. Repeated keys count as errors for loans only.
+    Repeated keys count as errors for loans only.
     ``extra_rules`` are checked besides the feed's own.
     """
     spec = FEEDS[feed]
-    frame, rules = feed_rule_frame(spark, tables_dir, feed, df=df)
+    frame, rules = feed_rule_frame(spark, tables_dir, feed, df=df, known_loans=known_loans)
     rules = [r for r in rules if r.severity != INFO]
     hits = hits_column([*rules, *extra_rules])
     return frame.select(
@@ -359,7 +345,7 @@ def all_rule_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     for feed in FEEDS:
         h = rule_hits(spark, tables_dir, feed)
         out = h if out is None else out.unionByName(h)
-    return store.table(spark, "reports", "row_flags", "all_feeds").write_and_read(out)
+    return store.table(spark, store.source_tag(tables_dir), "reports", "row_flags", "all_feeds").write_and_read(out)
 
 
 def validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -408,9 +394,11 @@ def log_entries(hits: DataFrame, spec: FeedSpec | None = None) -> DataFrame:
 
 
 def ingestion_log_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ingestion log for every file of every feed, failures included."""
-    e = log_entries(all_rule_hits(spark, tables_dir))
-    return e.select(F.monotonically_increasing_id().alias("id"), "*")
+    """Log every file of every feed, failures included, and return this run's entries."""
+    entries = log_entries(all_rule_hits(spark, tables_dir)).select(F.monotonically_increasing_id().alias("id"), "*")
+    path = store.workspace(spark, store.source_tag(tables_dir), "ingestion_log", "all_feeds", f"run={store.new_version_name()}")
+    entries.withColumn("logged_at", F.current_timestamp()).write.parquet(path)
+    return spark.read.parquet(path).drop("logged_at")
 
 
 # ---------------------------------------------------------------- profiles

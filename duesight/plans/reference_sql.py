@@ -78,12 +78,13 @@ TEXT_COLUMNS = {
 }
 
 
-def _row_text(table: str) -> str:
-    return "concat_ws(chr(1), " + ", ".join(TEXT_COLUMNS[table]) + ")"
+def _content(table: str) -> str:
+    """Stored columns left to right, no value lowest."""
+    return ", ".join(f"{c} DESC NULLS LAST" for c in TEXT_COLUMNS[table])
 
 
 def _latest_order(table: str) -> str:
-    return f"_etl_loaded_at DESC, updated_at DESC, batch_id DESC, source_file DESC, {_row_text(table)} DESC"
+    return f"_etl_loaded_at DESC, updated_at DESC, {_content(table)}"
 
 
 AS_OF_DATE = "DATE '2026-03-31'"
@@ -326,7 +327,7 @@ SELECT 'crm_feed', count(*), (SELECT count(*) FROM (SELECT DISTINCT customer_id,
 
 TTS_DELIVERY_SUMMARY_SQL = f"""WITH r AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY tts_id
-                   ORDER BY ingested_at DESC, source_file DESC, {_row_text('tts_feed')} DESC) AS rn
+                   ORDER BY ingested_at DESC, source_file DESC, {_content('tts_feed')}) AS rn
                  FROM tts_feed) WHERE rn = 1)
 SELECT CASE WHEN {_blank('language')} THEN 'unknown' ELSE lower({_trim('language')}) END AS language,
   CASE WHEN regexp_matches({_trim('delivery_time')}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}Z$')
@@ -427,7 +428,7 @@ rem AS (SELECT customer_id, CASE WHEN regexp_matches({_trim('delivery_time')},
           '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}Z$')
           THEN {_utc_date(_ts('delivery_time'))} END AS d, 3 AS k
         FROM (SELECT *, row_number() OVER (PARTITION BY tts_id
-                ORDER BY ingested_at DESC, source_file DESC, {_row_text('tts_feed')} DESC) AS rn FROM tts_feed)
+                ORDER BY ingested_at DESC, source_file DESC, {_content('tts_feed')}) AS rn FROM tts_feed)
         WHERE rn = 1),
 allc AS (SELECT * FROM raw_calls UNION ALL SELECT * FROM msgs UNION ALL SELECT * FROM rem)
 SELECT customer_id, d AS contact_date, count(*) FILTER (WHERE k = 1) AS calls,

@@ -40,7 +40,7 @@ DEFAULT_AS_OF = dt.datetime(2026, 3, 31, 23, 59, 59, tzinfo=dt.timezone.utc)
 DEFAULT_AS_OF_DATE = DEFAULT_AS_OF.date()
 
 # Version order of feed rows: the load stamp, then the source's change time.
-VERSION_ORDER = ("_etl_loaded_at", "updated_at", "batch_id", "source_file")
+VERSION_ORDER = ("_etl_loaded_at", "updated_at")
 
 LOANS_COLUMNS = [
     "loan_id", "borrower_id", "lender_id", "principal_amount", "emi_amount", "tenure_months",
@@ -69,17 +69,13 @@ FREE_TEXT = ("transcript", "address", "notes")
 
 
 def row_text(df: DataFrame) -> Column:
-    """The row's short text fields joined: the last tie-break between versions sharing every stamp.
+    """The row's short text fields from left to right: the last tie-break between versions sharing both stamps.
 
-    Such ties are rare replays; breaking them by content makes the chosen
-    version independent of partitioning and file order.
+    The first field that differs decides, and no value is the lowest. So the
+    chosen version does not depend on partitioning and file order.
     """
-    text = [
-        F.col(f.name)
-        for f in df.schema.fields
-        if isinstance(f.dataType, StringType) and f.name not in FREE_TEXT
-    ]
-    return F.concat_ws("\u0001", *text)
+    text = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType) and f.name not in FREE_TEXT]
+    return F.struct(*text)
 
 
 def latest_feed_version(feed: DataFrame, key: str, free_text: tuple[str, ...] = ()) -> DataFrame:
@@ -279,11 +275,18 @@ def clustered(df: DataFrame, name: str, partitions: int | None = None) -> DataFr
     return df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
 
 
-def publish_silver(spark: SparkSession, name: str, df: DataFrame, run_at: dt.datetime | None = None) -> DataFrame:
+def silver_table(spark: SparkSession, tables_dir: str, name: str) -> store.VersionedTable:
+    """Where a silver table of the feeds in ``tables_dir`` is published."""
+    return store.table(spark, store.source_tag(tables_dir), "silver", name)
+
+
+def publish_silver(
+    spark: SparkSession, tables_dir: str, name: str, df: DataFrame, run_at: dt.datetime | None = None
+) -> DataFrame:
     """Write a silver table (clustered, stamped with the run time) and return it read back."""
     run_at = run_at or dt.datetime.now(dt.timezone.utc)
     stamped = clustered(df.withColumn("_silver_updated_at", F.lit(run_at)), name)
-    return store.table(spark, "silver", name).write_and_read(stamped)
+    return silver_table(spark, tables_dir, name).write_and_read(stamped)
 
 
 def current_calls(call_feed: DataFrame) -> DataFrame:
@@ -322,26 +325,26 @@ def build_silver(
 def loans_clean_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild silver loans from the loan feed and publish it."""
     df = loans_clean(read_feed(spark, tables_dir, "loans"))
-    return publish_silver(spark, "loans_clean", df).select(*LOANS_COLUMNS)
+    return publish_silver(spark, tables_dir, "loans_clean", df).select(*LOANS_COLUMNS)
 
 
 def calls_analyzed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild silver calls from the call feed and publish it."""
     df = calls_analyzed(read_feed(spark, tables_dir, "calls"))
-    return publish_silver(spark, "calls_analyzed", df).select(*CALLS_COLUMNS)
+    return publish_silver(spark, tables_dir, "calls_analyzed", df).select(*CALLS_COLUMNS)
 
 
 def payments_clean_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild silver loans, then silver payments (which need each loan's EMI), and publish both."""
-    loans = publish_silver(spark, "loans_clean", loans_clean(read_feed(spark, tables_dir, "loans")))
+    loans = publish_silver(spark, tables_dir, "loans_clean", loans_clean(read_feed(spark, tables_dir, "loans")))
     df = payments_clean(read_feed(spark, tables_dir, "payments"), loans)
-    return publish_silver(spark, "payments_clean", df).select(*PAYMENTS_COLUMNS)
+    return publish_silver(spark, tables_dir, "payments_clean", df).select(*PAYMENTS_COLUMNS)
 
 
 def messages_clean_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild silver messages from the message feed and publish it."""
     df = messages_clean(read_feed(spark, tables_dir, "messages"))
-    return publish_silver(spark, "messages_clean", df).select(*MESSAGES_COLUMNS)
+    return publish_silver(spark, tables_dir, "messages_clean", df).select(*MESSAGES_COLUMNS)
 
 
 def clustered_silver_layout_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -349,7 +352,7 @@ def clustered_silver_layout_job(spark: SparkSession, tables_dir: str) -> DataFra
     frames = build_silver(spark, tables_dir, lean=False)
     rows = []
     for name, df in frames.items():
-        published = publish_silver(spark, name, df)
+        published = publish_silver(spark, tables_dir, name, df)
         rows.append(
             published.agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(name).alias("table_name"),

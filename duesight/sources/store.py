@@ -88,6 +88,35 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p))
 
 
+def list_files(spark: SparkSession, pattern: str) -> list[tuple[str, int, int]]:
+    """Path, length and change time (epoch ms) of every data file that ``pattern`` names or holds, in name order.
+
+    Names starting with '_' or '.' are not data.
+    """
+    fs, p = _fs(spark, pattern)
+    found, waiting = [], list(fs.globStatus(p) or [])
+    while waiting:
+        status = waiting.pop()
+        if status.getPath().getName()[0] in "_.":
+            continue
+        if status.isDirectory():
+            waiting += fs.listStatus(status.getPath())
+        else:
+            found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return sorted(found)
+
+
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a text file ('' if it is empty)."""
+    fs, p = _fs(spark, path)
+    io = spark.sparkContext._jvm.java.io
+    reader = io.BufferedReader(io.InputStreamReader(fs.open(p), "UTF-8"))
+    try:
+        return reader.readLine() or ""
+    finally:
+        reader.close()
+
+
 class VersionedTable:
     """A Parquet table whose every write is a new, atomically published version."""
 

@@ -63,10 +63,3 @@ def test_status_domain_and_transcript(spark):
     rows = [(" completed ", None), ("COMPLETED", "  "), ("COMPLETED", "hello"), ("busy", None), (None, None)]
     got = broken(spark, "call_status string, transcript string", rows, quality.transcript_rule())
     assert got == [True, True, False, False, False]
-
-
-def test_rule_families_name_reports(spark):
-    assert quality.rule_family("required:loan_id") == "blank_required_values"
-    assert quality.rule_family("date:future") == "date_window_violations"
-    assert quality.rule_family("unique_key") == "duplicate_key_rows"
-    assert quality.rule_family("warning:phone_number") == "missing_phone_warnings"
