@@ -49,10 +49,8 @@ def test_refresh_survives_a_stop_between_append_and_mark(spark, sf001, fresh_wor
     state = incremental.FeedState(spark, sf001, "calls")
     feed = read_feed(spark, sf001, "calls")
     (plan,) = plan_runs(feed)
-    orphan = plan.rows.drop("batch_id", "_etl_loaded_at").withColumnRenamed(
-        "run_batch_id", "batch_id"
-    ).withColumnRenamed("run_loaded_at", "_etl_loaded_at")
-    orphan.write.partitionBy("batch_id").parquet(f"{state.bronze_path}/attempt=astopped")
+    state.append(plan.rows)  # and no run is logged
+    assert state.bronze() is None
     incremental.refresh_feed(spark, sf001, "calls")
     assert incremental.bronze_or_empty(spark, sf001, "calls").count() == plan.rows.count()
 
