@@ -6,11 +6,14 @@ those that at least two different documents hold; a document with too few such
 shingles can link with nothing and drops out. Overlaps of a pair are likewise
 counted fragment by fragment and summed.
 
-Documents with equal sets are one candidate. Pairs come from the rarest shingles of
-each document (two similar sets must share one of them). A shingle that many
-documents hold first links each of them with one pivot; only pairs that are still in
-different groups after that are compared in full, so that a large group of copies
-costs as many pairs as it has members, and no link between groups is missed.
+Documents with equal sets are one candidate. Sets with the same least shingle in a
+part of the order are first compared with one pivot, the set with the fewest shingles
+of its own: near copies resemble their original more than each other. Exact results
+then come from the rarest shingles of each set (two similar sets must share one of
+them). Of the lists of sets that hold such a shingle, only those that still span
+several groups are looked at: each set meets one pivot a turn, and only pairs that
+are still in different groups after that are compared in full. So a large group of
+copies costs as many pairs as it has members, and no link between groups is missed.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ from duesight.llm.tables import drop, keep, read
 
 WORDS = 5
 PERCENT = 75
-FRAGMENT_GRAMS = 4_000_000
+FRAGMENT_GRAMS = 2_000_000
 # At least so many fragments, to keep a cluster's cores busy.
 LEAST_FRAGMENTS = 32
 # Sets that can link are few; their overlaps are counted in so many parts.
@@ -34,7 +37,7 @@ PARTS = 4
 # Lists are compared in full once that takes at most so many pairs per member.
 PAIRS_A_MEMBER = 8
 HASH_BYTES = 6
-MEMO_WORDS = 1_500_000
+MEMO_WORDS = 400_000
 
 
 class WordHashes(dict):
@@ -129,6 +132,19 @@ def shared_shingles(sets: DataFrame, fragments: int) -> DataFrame:
     return parts.groupBy("fragment").applyInArrow(count, "fragment int, set_key long, n long, grams array<long>, held array<int>")
 
 
+def own_share() -> F.Column:
+    """The share of a set's shingles that no other set holds."""
+    return 1 - F.col("common") / F.col("n")
+
+
+def with_pivots(shared: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each set with the pivots of its least shingles, one for each part of the order at most."""
+    least = shared.select("set_key", "n", "common", "fragment", F.array_min("grams").alias("gram"))
+    pivots = least.groupBy("fragment", "gram").agg(F.min(F.struct(own_share(), F.xxhash64("set_key"), "set_key")).alias("pivot"))
+    pairs = least.join(pivots, ["fragment", "gram"]).select(F.col("set_key").alias("a"), F.col("pivot.set_key").alias("b"))
+    return pairs.filter("a <> b").distinct()
+
+
 def linked(pairs: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) that are similar enough: overlaps counted per fragment, then summed."""
     left = shared.select(F.col("set_key").alias("a"), "fragment", F.col("n").alias("n_a"), F.col("grams").alias("g_a"))
@@ -181,18 +197,19 @@ def duplicate_groups(docs: DataFrame, percent: int = PERCENT, words: int = WORDS
     # order; here rarest first. Unshared ones come first of all and are known by number.
     prefix = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - (F.col("n") - F.col("common"))
     listed = F.array_sort(F.flatten(F.collect_list(F.arrays_zip("held", "grams"))))
-    first = shared.groupBy("set_key", "n", "common").agg(listed.alias("all")).select("set_key", "n", "common", F.posexplode(F.slice("all", F.lit(1), prefix.cast("int"))).alias("at", "g"))
-    # ``rest``: how many shingles of the set come no earlier in the order.
-    first = keep(first.select("set_key", "n", (F.col("common") - F.col("at")).alias("rest"), F.col("g.grams").alias("gram")), "first_shingles")
+    first = shared.groupBy("set_key", "n", "common").agg(listed.alias("all"))
+    first = keep(first.select("set_key", "n", "common", F.slice("all", F.lit(1), prefix.cast("int")).alias("first")), "first_shingles")
 
-    # Link the members of each shingle's list with one pivot of the list's largest group,
-    # another one each time, while that halves the pairs left between groups.
+    links = keep(linked(with_pivots(shared), shared, percent), "star_links")
+    groups, turn, before = components(able, links), 0, float("inf")
+    # ``rest``: how many shingles of the set come no earlier in the order.
+    member = first.join(groups, "set_key").select("set_key", "n", "common", "group", F.posexplode("first").alias("at", "g"))
+    member = member.select("set_key", "n", "common", "group", (F.col("common") - F.col("at")).alias("rest"), F.col("g.grams").alias("gram"))
     # A list whose members are all in one group stays so and is left out from then on.
-    links, turn, before = None, 0, float("inf")
-    rows_left, member = first, first.withColumn("group", F.col("set_key"))
+    rows_left = first
     while True:
         sizes = member.groupBy("gram", "group").agg(
-            F.count(F.lit(1)).alias("m"), F.min(F.struct(F.xxhash64("set_key", F.lit(turn)), "set_key", "n")).alias("pivot")
+            F.count(F.lit(1)).alias("m"), F.min(F.struct(own_share(), F.xxhash64("set_key", F.lit(turn)), "set_key", "n")).alias("pivot")
         )
         largest = sizes.groupBy("gram").agg(F.max(F.struct("m", "group", "pivot")).alias("top"), F.sum("m").alias("all"))
         largest = keep(largest.filter(F.col("all") > F.col("top.m")), "open_lists")
@@ -205,13 +222,15 @@ def duplicate_groups(docs: DataFrame, percent: int = PERCENT, words: int = WORDS
             break
         before = left.pairs
         near = 100 * F.least("n", "pivot.n") >= percent * F.greatest("n", "pivot.n")
-        stars = member.filter((F.col("group") != F.col("top")) & near).select(F.col("set_key").alias("a"), F.col("pivot.set_key").alias("b")).distinct()
+        stars = member.filter((F.col("group") != F.col("top")) & near).groupBy(F.col("set_key").alias("a"), F.col("pivot.set_key").alias("b")).count()
+        # The pivot that most of the set's lists name.
+        stars = stars.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
         new = keep(linked(stars, shared, percent), "star_links")
         if new.isEmpty():
             break
-        links = new if links is None else links.unionByName(new)
+        links = links.unionByName(new)
         groups, turn = components(able, links), turn + 1
-        member = rows_left.select("set_key", "n", "rest", "gram").join(groups.select("set_key", "group"), "set_key")
+        member = rows_left.select("set_key", "n", "common", "rest", "gram").join(groups.select("set_key", "group"), "set_key")
 
     x = member.filter("group <> top").select("gram", F.col("set_key").alias("a"), F.col("n").alias("x_n"), F.col("rest").alias("x_rest"), F.col("group").alias("x_group"))
     y = member.select("gram", F.col("set_key").alias("b"), F.col("n").alias("y_n"), F.col("rest").alias("y_rest"), F.col("group").alias("y_group"))
@@ -221,7 +240,7 @@ def duplicate_groups(docs: DataFrame, percent: int = PERCENT, words: int = WORDS
     rest = x.join(y, "gram").filter(apart).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     rest = keep(linked(rest, shared, percent), "other_links")
     drop(rows_left, shared)
-    groups = components(able, rest if links is None else links.unionByName(rest))
+    groups = components(able, links.unionByName(rest))
 
     rows = rows.join(groups, "set_key", "left").withColumn("group", F.coalesce("group", "set_key"))
     least = rows.filter("n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("least"))
