@@ -35,7 +35,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace personal data and secrets with surrogates."""
-    return surrogates.replace_entities(docs, spark.conf.get("spark.duesight.surrogateKey", "duesight"))
+    return surrogates.replace_entities(docs, surrogates.surrogate_key(spark))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
