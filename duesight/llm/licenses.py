@@ -1,82 +1,131 @@
-"""Find each file's licence: its own notice, or that of the nearest directory above.
+"""Find each file's licence: its own text or notice, or that of the nearest directory above.
 
-Notices (lines that speak of a licence) are compared with known licence texts by the
-cosine of sparse TF-IDF vectors. A match in a licence file (LICENSE, COPYING, NOTICE)
-also covers the files below its directory that have no notice of their own.
+Whole licence files, the comments that head a file, and sentences that speak of a
+licence are compared with full licence texts, standard headers and short notices by
+the cosine of sparse TF-IDF vectors. SPDX identifiers are taken as they stand. What a
+licence file (LICENSE, COPYING, NOTICE) says also covers the files below its directory
+that say nothing themselves.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
+from importlib.resources import files as package_files
+from math import log
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duesight.llm.tables import keep
 
-# Short notices by SPDX identifier, as projects write them.
-TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "MIT": "Released under the MIT License",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "GPL-2.0": "This program is licensed under the GNU General Public License, version 2",
-    "LGPL-3.0": "Licensed under the GNU Lesser General Public License, version 3",
-    "AGPL-3.0": "Licensed under the GNU Affero General Public License, version 3",
-    "BSD-3-Clause": "Use of this source code is governed by a BSD 3-Clause style license",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-    "CC-BY-4.0": "Licensed under CC BY 4.0 Creative Commons Attribution International License",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0 Creative Commons Attribution ShareAlike",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "Unlicense": "This is free and unencumbered software released into the public domain",
+# Short notices and standard headers with their SPDX identifiers, as projects write them.
+NOTICES = (
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License."),
+    ("MIT", "Released under the MIT License"),
+    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
+    ("GPL-2.0", "This program is licensed under the GNU General Public License, version 2"),
+    ("LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3"),
+    ("AGPL-3.0", "Licensed under the GNU Affero General Public License, version 3"),
+    ("BSD-3-Clause", "Use of this source code is governed by a BSD 3-Clause style license"),
+    ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("CC-BY-4.0", "Licensed under CC BY 4.0 Creative Commons Attribution International License"),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0 Creative Commons Attribution ShareAlike"),
+    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+)
+# The header that the GNU licences ask for, with each licence's name and version.
+GNU_HEADER = (
+    "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by "
+    "the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+)
+GNU = {
+    "GPL-2.0": ("General Public License", "2"),
+    "GPL-3.0": ("General Public License", "3"),
+    "LGPL-2.1": ("Lesser General Public License", "2.1"),
+    "LGPL-3.0": ("Lesser General Public License", "3"),
+    "AGPL-3.0": ("Affero General Public License", "3"),
 }
-CUE = r"(?:licen[sc]ed?\b|public domain|SPDX-License-Identifier)"
-NOTICE = rf"(?i)[^\n.]{{0,200}}{CUE}[^\n]{{0,200}}"
+CUE = r"(?i)licen[sc]e|public domain|permission is hereby granted|redistribution and use"
+SPDX = r"SPDX-License-Identifier:\s*([A-Za-z0-9][A-Za-z0-9.+-]*)"
 LICENSE_FILE = r"(?i)^(licen[sc]e|copying|notice)([.-][^/]*)?$"
+COMMENT = r"^\s*($|#|//|/?\*|;|--|<!--|%|\"\"\")"
 LEAST = 0.6
+# What a file says counts in this order; a lower kind only decides if no higher one is known.
+SENTENCE, HEADER, WHOLE, IDENTIFIER = range(4)
+
+
+def known_texts() -> list[tuple[str, str]]:
+    """(SPDX identifier, text) of every licence text, header and notice to compare with."""
+    texts = sorted((f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in package_files(__package__).joinpath("license_texts").iterdir())
+    return [*texts, *NOTICES, *((name, GNU_HEADER.format(*which)) for name, which in GNU.items())]
 
 
 def terms(text: Column) -> Column:
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}.-]+|[.-]+(?=\s|$)"), lambda w: w != "")
+    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}.-]+|[.-]+(?=\s|$)"), lambda w: w.rlike(r"[\p{L}\p{N}]"))
 
 
 def parent(path: Column) -> Column:
     return F.regexp_extract(path, r"^(.*)/[^/]*$", 1)
 
 
-def matched_notices(files: DataFrame, templates: Mapping[str, str] = TEMPLATES, least: float = LEAST) -> DataFrame:
-    """path, license and score of each file that carries a known notice; the best one wins."""
-    spark = files.sparkSession
-    known = spark.createDataFrame(list(templates.items()), "license string, words string").withColumn("term", F.explode(terms(F.col("words"))))
-    known = known.groupBy("license", "term").agg(F.count(F.lit(1)).alias("tf"))
-    idf = known.groupBy("term").agg((F.log(F.lit(1.0 + len(templates)) / (1 + F.count(F.lit(1)))) + 1).alias("idf"))
-    known = known.join(idf, "term").withColumn("weight", F.col("tf") * F.col("idf"))
-    norms = known.groupBy("license").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-    # As many rows as the templates have words.
-    known = F.broadcast(known.join(norms, "license").select("license", "term", "idf", (F.col("weight") / F.col("norm")).alias("unit")))
-
-    # Looking for a cue is much cheaper than for the words around it, so only lines with one are cut into notices.
-    cued = files.filter(F.col("text").rlike(f"(?i){CUE}"))
-    lines = cued.select("path", F.explode(F.filter(F.split("text", "\n"), lambda line: line.rlike(f"(?i){CUE}"))).alias("line"))
-    notices = lines.select("path", F.explode(F.regexp_extract_all("line", F.lit(NOTICE), F.lit(0))).alias("notice")).distinct()
-    # Only the words around the cue that licence texts use count, so a notice inside a long line still matches.
-    words = notices.select("path", "notice", F.explode(terms(F.col("notice"))).alias("term")).groupBy("path", "notice", "term").agg(F.count(F.lit(1)).alias("n"))
-    hits = words.join(known, "term")
-    own = hits.select("path", "notice", "term", (F.col("n") * F.col("idf")).alias("w")).distinct()
-    own = own.groupBy("path", "notice").agg(F.sqrt(F.sum(F.col("w") ** 2)).alias("length"))
-    dots = hits.groupBy("path", "notice", "license").agg(F.sum(F.col("n") * F.col("idf") * F.col("unit")).alias("dot"))
-    scored = dots.join(own, ["path", "notice"]).withColumn("score", F.col("dot") / F.col("length")).filter(F.col("score") >= least)
-    best = scored.groupBy("path").agg(F.max_by(F.struct("license", "score"), F.struct("score", "license")).alias("best"))
+def passages(files: DataFrame) -> DataFrame:
+    """path, kind and passage: what files with a licence's cue words say, to be compared with known texts."""
+    named = F.regexp_extract("path", r"([^/]*)$", 1).rlike(LICENSE_FILE)
+    lines = F.split("text", "\n")
+    code = F.array_position(F.transform(lines, lambda line: ~line.rlike(COMMENT)), True)
+    header = F.array_join(F.when(code > 0, F.slice(lines, F.lit(1), (code - 1).cast("int"))).otherwise(lines), "\n")
+    # Sentences may wrap over lines, with comment marks in between, but end at an empty line.
+    joined = F.regexp_replace("text", r"\n[ \t]*(?:#+|//+|\*+|;+|--+|%+)?[ \t]*(?=[^\s])", " ")
+    sentences = F.filter(F.split(joined, r"\n|(?<=[.!?])\s+(?!\d)"), lambda x: x.rlike(CUE))
+    found = F.concat(
+        F.transform(sentences, lambda x: F.struct(F.lit(SENTENCE).alias("kind"), x.alias("passage"))),
+        F.array(F.struct(F.lit(HEADER).alias("kind"), header.alias("passage"))),
+        F.when(named, F.array(F.struct(F.lit(WHOLE).alias("kind"), F.col("text").alias("passage")))).otherwise(F.array()),
+    )
+    rows = files.filter(F.col("text").rlike(CUE)).select("path", F.explode(found).alias("found")).select("path", "found.*")
+    return rows.filter(F.col("passage").rlike(CUE))
+
+
+def matched_licenses(files: DataFrame, known: Sequence[tuple[str, str]], least: float = LEAST) -> DataFrame:
+    """path, license and score of each file that states a known licence or an SPDX identifier."""
+    texts = files.sparkSession.createDataFrame([(i, *k) for i, k in enumerate(known)], "known int, license string, words string")
+    texts = texts.withColumn("term", F.explode(terms(F.col("words")))).groupBy("known", "license", "term").agg(F.count(F.lit(1)).alias("tf"))
+    # Words that most licences use tell little.
+    idf = texts.groupBy("term").agg(F.log(F.lit(1.0 + len(known)) / F.count(F.lit(1))).alias("idf"))
+    texts = texts.join(idf, "term").withColumn("weight", F.col("tf") * F.col("idf"))
+    norms = texts.groupBy("known").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
+    texts = texts.join(norms, "known").groupBy("term", "idf").agg(F.collect_list(F.struct("known", "license", (F.col("weight") / F.col("norm")).alias("unit"))).alias("in"))
+
+    said = passages(files).withColumn("key", F.sha2("passage", 256))
+    said = keep(said, "licence_passages")
+    # Equal passages are compared once. As many rows are broadcast as the known texts have different words.
+    words = said.groupBy("key", "kind").agg(F.first("passage").alias("passage")).select("key", "kind", F.explode(terms(F.col("passage"))).alias("term"))
+    words = words.groupBy("key", "kind", "term").agg(F.count(F.lit(1)).alias("n")).join(F.broadcast(texts), "term", "left")
+    # A sentence may stand in a long line of other words, so only words of licences count there.
+    other = F.when(F.col("kind") == SENTENCE, 0.0).otherwise(log(1 + len(known)))
+    words = keep(words.withColumn("w", F.col("n") * F.coalesce("idf", other)), "licence_words")
+    length = words.groupBy("key", "kind").agg(F.sqrt(F.sum(F.col("w") ** 2)).alias("length"))
+    dots = words.select("key", "kind", "w", F.explode("in").alias("in")).groupBy("key", "kind", "in.known", "in.license").agg(F.sum(F.col("w") * F.col("in.unit")).alias("dot"))
+    scored = dots.join(length, ["key", "kind"]).withColumn("score", F.col("dot") / F.col("length")).filter(F.col("score") >= least)
+    scored = scored.groupBy("key", "kind").agg(F.max(F.struct("score", "license")).alias("best"))
+    found = said.select("path", "key", "kind").join(scored, ["key", "kind"]).select("path", "kind", "best.score", "best.license")
+
+    named = files.select("path", F.regexp_extract("text", SPDX, 1).alias("license")).filter("license <> ''")
+    named = named.select("path", F.lit(IDENTIFIER).alias("kind"), F.lit(1.0).alias("score"), F.regexp_replace("license", r"(-only|-or-later|\+)$", "").alias("license"))
+    best = found.unionByName(named).groupBy("path").agg(F.max(F.struct("kind", "score", "license")).alias("best"))
     return best.select("path", "best.license", "best.score")
 
 
-def scan_licenses(files: DataFrame, templates: Mapping[str, str] = TEMPLATES, least: float = LEAST) -> DataFrame:
+def scan_licenses(files: DataFrame, known: Sequence[tuple[str, str]] | None = None, least: float = LEAST) -> DataFrame:
     """path, license, score, license_from (the path it comes from) and how, for every file.
 
     ``files`` has path (with ``/``) and text. ``how`` is ``notice``, ``inherited`` or
     ``none``. Null and empty texts can inherit; a null path has no directory and
     inherits nothing. Repeated rows stay.
     """
-    own = keep(matched_notices(files.filter("path is not null"), templates, least), "notices")
+    own = keep(matched_licenses(files.filter("path is not null"), known or known_texts(), least), "notices")
     name = F.regexp_extract("path", r"([^/]*)$", 1)
     covers = own.filter(name.rlike(LICENSE_FILE)).groupBy(parent(F.col("path")).alias("folder")).agg(
         F.min_by(F.struct("license", "score", "path"), "path").alias("above")

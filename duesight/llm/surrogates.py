@@ -48,10 +48,10 @@ GROUP = "[0-9A-Fa-f]{1,4}"
 KINDS = {
     "secret": rf"(?=[apstAPST])(?i:{SECRET_NAMES}){ASSIGN}[^\s\"'=:][^\s\"']{{7,}}",
     "access_key": r"(?:AKIA|ASIA)[A-Z0-9]{16}\b|(?:ghp|gho|ghs)_[A-Za-z0-9]{36}\b|sk-[A-Za-z0-9_-]{20,}",
-    "name": rf"(?=\p{{L}})(?:{TITLE}{NAME}|(?:{WOMEN_GIVEN}|{MEN_GIVEN}){MORE}{{1,4}})",
+    "name": rf"(?=[\p{{Lu}}г])(?:{TITLE}{NAME}|(?:{WOMEN_GIVEN}|{MEN_GIVEN}){MORE}{{1,4}})",
     "email": r"[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
     "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
-    "ip": r"(?<!\.)(?<!(?i:version|release|build|firmware)[ :]{0,2})(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
+    "ip": r"(?=\d)(?<!\.)(?<!(?i:version|release|build|firmware)[ :]{0,2})(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "ipv6": rf"(?=[A-Fa-f:]*\d)(?:(?:{GROUP}:){{7}}{GROUP}|(?:{GROUP}:){{1,6}}(?::{GROUP}){{1,6}}|(?:{GROUP}:){{2,7}}:)(?![\p{{L}}\p{{N}}:])",
     "ssn": r"(?<!-)\d{3}-\d{2}-\d{4}(?![\d-])",
     "card": r"(?<!-)\d(?:[ -]?\d){12,18}(?![\d-])",
