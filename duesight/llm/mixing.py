@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duesight.llm.tables import keep, read
+from duesight.llm.tables import keep, read, unused
 from duesight.operators.sizing import bounded_broadcast
 
 # Means above this are drawn as a sum of equal parts, which is again Poisson.
@@ -50,23 +50,25 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, see
     """Documents repeated towards the target weights and shuffled globally.
 
     A hash of seed, doc_id and text gives each document its uniform numbers, so a
-    rerun repeats the same draw. Returns the columns of ``docs``. A null source is
+    rerun repeats the same draw; equal rows draw the same number. Returns the columns of ``docs``. A null source is
     a source of its own; an empty table stays empty.
     """
     columns = docs.columns
+    name, parts, steps, count, copy, key = unused(docs, "name", "parts", "steps", "count", "copy", "key")
     rates = repetition_rates(docs, weights, power)
     rates = rates.withColumn("_parts", F.greatest(F.lit(1), F.ceil(F.col("_rate") / PART)).cast("int"))
     rates = keep(rates.withColumn("_steps", poisson_steps(F.col("_rate") / F.col("_parts"))), "source_rates")
+    rates = rates.select(F.col("_source").alias(name), F.col("_parts").alias(parts), F.col("_steps").alias(steps))
 
     def draw(part):
         uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text"), part), 11) * F.lit(2.0**-53)
-        return F.size(F.filter(F.col("_steps"), lambda c: c <= uniform))
+        return F.size(F.filter(F.col(steps), lambda c: c <= uniform))
 
-    count = F.aggregate(F.sequence(F.lit(1), F.col("_parts")), F.lit(0), lambda s, part: s + draw(part))
-    drawn = docs.join(bounded_broadcast(rates, 50_000), F.col("source").eqNullSafe(F.col("_source"))).withColumn("_count", count)
-    copies = drawn.filter("_count > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_count"))))
-    copies = copies.withColumn("_key", F.xxhash64(F.lit(seed + 1), F.col("doc_id"), F.col("_copy"), F.col("text")))
-    return copies.repartition("_key").sortWithinPartitions("_key").select(*(F.col(f"`{c}`") for c in columns))
+    drawn = docs.join(bounded_broadcast(rates, 50_000), F.col("source").eqNullSafe(F.col(name)))
+    drawn = drawn.withColumn(count, F.aggregate(F.sequence(F.lit(1), F.col(parts)), F.lit(0), lambda s, part: s + draw(part)))
+    copies = drawn.filter(F.col(count) > 0).withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(count))))
+    copies = copies.withColumn(key, F.xxhash64(F.lit(seed + 1), F.col("doc_id"), F.col(copy), F.col("text")))
+    return copies.repartition(key).sortWithinPartitions(key).select(*(F.col(f"`{c}`") for c in columns))
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
