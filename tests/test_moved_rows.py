@@ -30,6 +30,17 @@ def calls(spark, load, *rows):
     return made.withColumns({"_etl_loaded_at": stamp, "updated_at": stamp})
 
 
+def test_a_late_call_renumbers_only_later_calls_of_its_loan(spark, fresh_workspace):
+    job = CallSilverStream(spark, store.workspace(spark, "calls"))
+    job.handle(calls(spark, 1, ("a", "L1", "g", "2026-01-01 10:00:00"), ("b", "L1", "g", "2026-01-01 12:00:00"), ("c", "L2", "g", "2026-01-01 09:00:00")), 0)
+    late = calls(spark, 2, ("d", "L1", "g", "2026-01-01 11:00:00"))
+    job.handle(late, 1)
+    job.handle(late, 1)
+    written = job.attempts.rows(only={"calls-1"})
+    assert {(r.call_id, r.contact_attempt_seq) for r in written.collect()} == {("d", 2), ("b", 3)}
+    assert {(r.call_id, r.contact_attempt_seq) for r in job.current().collect()} == {("a", 1), ("d", 2), ("b", 3), ("c", 1)}
+
+
 def test_numbering_without_a_hot_group_shuffles_once(spark):
     rows = spark.range(100).select(F.col("id"), (F.col("id") % 7).cast("string").alias("g"))
     numbered = sequence_within(rows, "g", [F.col("id")], F.col("id"), "n")
