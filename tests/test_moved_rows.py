@@ -41,6 +41,15 @@ def test_a_late_call_renumbers_only_later_calls_of_its_loan(spark, fresh_workspa
     assert {(r.call_id, r.contact_attempt_seq) for r in job.current().collect()} == {("a", 1), ("d", 2), ("b", 3), ("c", 1)}
 
 
+def test_a_moved_call_leaves_its_old_agent_day(spark, fresh_workspace):
+    loans = spark.createDataFrame([("L1", "ACTIVE")], "loan_id string, loan_status string")
+    job = HrMartStream(spark, store.workspace(spark, "hr"), loans)
+    job.handle_calls(calls(spark, 1, ("a", "L1", "g", "2026-01-01 10:00:00"), ("b", "L1", "h", "2026-01-01 12:00:00")), 0)
+    job.handle_calls(calls(spark, 2, ("a", "L1", "k", "2026-01-02 10:00:00")), 1)
+    assert job.calls.rows(only={"calls-1"}).count() == 2  # its new place and a deletion at the old one
+    assert {(r.agent_id, r.total_calls) for r in job.current().collect()} == {("h", 1), ("k", 1)}
+
+
 def test_numbering_without_a_hot_group_shuffles_once(spark):
     rows = spark.range(100).select(F.col("id"), (F.col("id") % 7).cast("string").alias("g"))
     numbered = sequence_within(rows, "g", [F.col("id")], F.col("id"), "n")
