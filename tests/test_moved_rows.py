@@ -54,3 +54,7 @@ def test_numbering_without_a_hot_group_shuffles_once(spark):
     rows = spark.range(100).select(F.col("id"), (F.col("id") % 7).cast("string").alias("g"))
     numbered = sequence_within(rows, "g", [F.col("id")], F.col("id"), "n")
     assert numbered._jdf.queryExecution().sparkPlan().toString().count("Window [") == 1
+
+
+def test_branch_mart_reads_stored_frames(spark, sf001, fresh_workspace):
+    assert not [f for f in gold.current_branch_mart(spark, sf001).inputFiles() if "_feed.parquet" in f]
