@@ -249,10 +249,7 @@ def worklist_totals_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def branch_day_summary_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = _silver(spark, tables_dir)
-    agents = read_table(spark, tables_dir, "agents")
-    mart = gold.manager_branch_summary(s["loans_clean"], s["calls_analyzed"], s["payments_clean"], agents)
-    return branch_day_summary(mart, agents)
+    return branch_day_summary(gold.current_branch_mart(spark, tables_dir), read_table(spark, tables_dir, "agents"))
 
 
 def top_branch_agents_query(spark: SparkSession, tables_dir: str) -> DataFrame:
