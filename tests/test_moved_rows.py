@@ -58,3 +58,5 @@ def test_numbering_without_a_hot_group_shuffles_once(spark):
 
 def test_branch_mart_reads_stored_frames(spark, sf001, fresh_workspace):
     assert not [f for f in gold.current_branch_mart(spark, sf001).inputFiles() if "_feed.parquet" in f]
+    exported = orchestration.branch_mart_export(spark, sf001)
+    assert exported.inputFiles() and all("branch_mart_rows" in f for f in exported.inputFiles())
