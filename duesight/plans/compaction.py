@@ -32,26 +32,27 @@ def compact(state: FeedState, file_bytes: int = FILE_BYTES) -> list[str]:
     """Merge what refreshes have appended since the last compaction; returns the attempts written."""
     live = state.live_attempts()
     small = [a for a in live if not a.startswith(MERGED)]
-    rows = state.read_attempts(small).withColumn("day", load_date()) if small else None
+    rows = state.read_attempts(small).select(load_date().alias("day")) if small else None
     if rows is None or rows.isEmpty():
         return []
     # One row per day.
-    touched = {str(r["day"]) for r in rows.select("day").distinct().collect()}
+    touched = {str(r["day"]) for r in rows.distinct().collect()}
     old = [*small, *(a for a in live if a.startswith(MERGED) and a.split("_")[1] in touched)]
-    rows = state.read_attempts(old).drop("attempt").withColumn("day", load_date())
+    rows = state.read_attempts(old).drop("attempt")
 
-    counts = {str(r["day"]): r["count"] for r in rows.groupBy("day").count().collect()}
+    counts = {str(r["day"]): r["n"] for r in rows.groupBy(load_date().alias("day")).agg(F.count(F.lit(1)).alias("n")).collect()}
     size = sum(length for a in old for _, length, _ in store.list_files(state.spark, f"{state.bronze_path}/attempt={a}"))
     row_bytes = size / sum(counts.values())
     files = [(day, ceil(n * row_bytes / file_bytes)) for day, n in counts.items()]
     prefix = f"{MERGED}{uuid.uuid4().hex}_"
-    split = F.broadcast(state.spark.createDataFrame(files, "name string, files int"))
-    placed = rows.withColumn("name", F.coalesce(F.col("day").cast("string"), F.lit("None"))).join(split, "name")
+    split = F.broadcast(state.spark.createDataFrame(files, "_day string, _files int"))
+    # Helper columns start with '_': a feed may have a column 'name' of its own.
+    placed = rows.withColumn("_day", F.coalesce(load_date().cast("string"), F.lit("None"))).join(split, "_day")
     placed = placed.withColumns({
-        "attempt": F.concat(F.lit(prefix), "name"), "part": F.pmod(F.xxhash64("updated_at", "source_file"), F.col("files")),
+        "attempt": F.concat(F.lit(prefix), "_day"), "_part": F.pmod(F.xxhash64("updated_at", "source_file"), F.col("_files")),
     })
-    placed = placed.repartition(max(sum(n for _, n in files), 1), "attempt", "part").sortWithinPartitions("attempt", "batch_id", "updated_at")
-    placed.drop("day", "name", "files", "part").write.mode("append").partitionBy("attempt").parquet(state.bronze_path)
+    placed = placed.repartition(max(sum(n for _, n in files), 1), "attempt", "_part").sortWithinPartitions("attempt", "batch_id", "updated_at")
+    placed.drop("_day", "_files", "_part").write.mode("append").partitionBy("attempt").parquet(state.bronze_path)
 
     new, now = [f"{prefix}{day}" for day in counts], dt.datetime.now(dt.timezone.utc)
     # Each replaced attempt is named once; further new ones replace nothing.

@@ -60,3 +60,12 @@ def test_branch_mart_reads_stored_frames(spark, sf001, fresh_workspace):
     assert not [f for f in gold.current_branch_mart(spark, sf001).inputFiles() if "_feed.parquet" in f]
     exported = orchestration.branch_mart_export(spark, sf001)
     assert exported.inputFiles() and all("branch_mart_rows" in f for f in exported.inputFiles())
+
+
+def test_compaction_keeps_customer_names(spark, sf001, fresh_workspace):
+    incremental.refresh_feed(spark, sf001, "crm")
+    state = incremental.FeedState(spark, sf001, "crm")
+    before = state.bronze()
+    assert compaction.compact(state)
+    assert sorted(state.bronze().columns) == sorted(before.columns)
+    assert state.bronze().select(*before.columns).exceptAll(before).isEmpty()
