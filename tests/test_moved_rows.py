@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from duesight.operators.numbering import sequence_within
-from duesight.plans import compaction, gold, incremental, orchestration
+from duesight.plans import compaction, gold, incremental, orchestration, silver
 from duesight.sources import store
 from duesight.streaming.jobs import CallSilverStream, HrMartStream
 
@@ -69,3 +69,20 @@ def test_compaction_keeps_customer_names(spark, sf001, fresh_workspace):
     assert compaction.compact(state)
     assert sorted(state.bronze().columns) == sorted(before.columns)
     assert state.bronze().select(*before.columns).exceptAll(before).isEmpty()
+
+
+def test_published_calls_are_numbered_and_clustered_by_one_shuffle(spark):
+    rows = calls(spark, 1, ("a", "L1", "g", "2026-01-01 10:00:00"), ("b", "L1", "g", "2026-01-01 09:00:00"), ("c", "L2", "g", None))
+    made = silver.calls_analyzed(rows, ranged=True)
+    plan = made._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange rangepartitioning") == 1 and plan.count("Exchange ") == 2
+    assert {(r.call_id, r.contact_attempt_seq) for r in made.collect()} == {("b", 1), ("a", 2), ("c", 1)}
+    hot = silver.calls_analyzed(rows, hot_rows=1, ranged=True)
+    assert {(r.call_id, r.contact_attempt_seq) for r in hot.collect()} == {("b", 1), ("a", 2), ("c", 1)}
+
+
+def test_current_versions_are_chosen_without_a_copy_of_their_text(spark):
+    rows = calls(spark, 1, ("a", "L1", "g", None), ("a", "L1", "h", None), ("a", None, "k", None))
+    latest = silver.latest_feed_version(rows, "call_id")
+    assert "struct(" not in latest._jdf.queryExecution().optimizedPlan().toString()
+    assert [r.agent_id for r in latest.collect()] == ["h"]
