@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duesight.llm.tables import read
+from duesight.llm.tokens import forget_words
 
 # Labelled rows to learn from, per language, and how many of them are landmarks.
 SAMPLE = 300
@@ -103,6 +104,7 @@ def identify_rows(docs: DataFrame, model: StringKernelModel) -> DataFrame:
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
+        forget_words()
         m, parts = shared.value, []
         for first in range(0, len(texts), 256):
             part = [t or "" for t in texts.iloc[first : first + 256]]

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duesight.llm.tables import drop, keep, read
+from duesight.llm.tokens import forget_words
 
 WORDS = 5
 PERCENT = 75
@@ -78,6 +79,7 @@ def shingle_sets(docs: DataFrame, words: int = WORDS) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import xxhash
 
+        forget_words()
         hashes = WordHashes()
         for batch in batches:
             for first in range(0, batch.num_rows, 1000):
@@ -97,6 +99,7 @@ def shared_shingles(sets: DataFrame, fragments: int) -> DataFrame:
     """Per set and fragment, the shingles that another set holds too, and how many sets hold each."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_words()
         edges = np.arange(1, fragments) * (2 ** (8 * HASH_BYTES) // fragments)
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
@@ -110,6 +113,7 @@ def shared_shingles(sets: DataFrame, fragments: int) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["fragment", "set_key", "n", "grams"])
 
     def count(table: pa.Table) -> pa.Table:
+        forget_words()
         keys, one = np.unique(table["set_key"].to_numpy(), return_index=True)
         raws = table["grams"].take(pa.array(one)).to_pylist()
         fragment, n = table["fragment"][0].as_py(), table["n"].to_numpy()[one]

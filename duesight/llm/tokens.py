@@ -46,3 +46,8 @@ class WordEncoder:
 def encoder(path: str) -> WordEncoder:
     """One encoder per Python worker and tokenizer file."""
     return WordEncoder(path)
+
+
+def forget_words() -> None:
+    """Free the encoders of earlier tasks, which a reused Python worker would hold while it does other work."""
+    encoder.cache_clear()
