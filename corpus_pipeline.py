@@ -13,6 +13,9 @@ from duesight.llm import language, mixing, near_duplicates, packing, surrogates
 from duesight.llm.tables import keep, read
 from duesight.llm.tokens import default_tokenizer
 
+# Executors that ran the earlier stages have less memory left for the words of the last.
+REMEMBERED_WORDS = 300_000
+
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without text in a known language."""
@@ -45,7 +48,7 @@ def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token pieces: their ids and their places in sequences of 4096 ids."""
-    return packing.pack_documents(docs, default_tokenizer())
+    return packing.pack_documents(docs, default_tokenizer(), remembered=REMEMBERED_WORDS)
 
 
 STAGES = [

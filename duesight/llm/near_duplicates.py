@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -73,66 +74,90 @@ def unpacked(raw: bytes) -> np.ndarray:
     return out.view("<u8").ravel().astype(np.int64)
 
 
+def set_key(raw: bytes) -> int:
+    """A signed 64-bit key of a packed set: equal sets, equal key."""
+    import xxhash
+
+    return int.from_bytes(xxhash.xxh3_64_digest(raw), "big", signed=True)
+
+
 def shingle_sets(docs: DataFrame, words: int = WORDS) -> DataFrame:
-    """doc_id, n_shingles, set_key (equal sets, equal key) and the packed set of every document."""
+    """doc_id, n_shingles and set_key of every document."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import xxhash
-
         forget_words()
         hashes = WordHashes()
         for batch in batches:
-            for first in range(0, batch.num_rows, 1000):
-                part = batch.slice(first, 1000)
-                sets = [shingles(t.as_py(), hashes, words) for t in part.column(1)]
-                raw = [packed(h) for h in sets]
-                keys = np.array([xxhash.xxh3_64_intdigest(r) for r in raw], np.uint64).view(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0).cast(pa.int64()), pa.array([len(h) for h in sets], pa.int64()), pa.array(keys), pa.array(raw, pa.binary())],
-                    ["doc_id", "n_shingles", "set_key", "grams"],
-                )
+            sizes, keys = [], []
+            for text in batch.column(1):
+                found = shingles(text.as_py(), hashes, words)
+                sizes.append(len(found))
+                keys.append(set_key(packed(found)))
+            columns = [batch.column(0).cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_key"])
+
+    return docs.select("doc_id", "text").mapInArrow(cut, "doc_id long, n_shingles long, set_key long")
+
 
-    return docs.select("doc_id", "text").mapInArrow(cut, "doc_id long, n_shingles long, set_key long, grams binary")
+def held_by_several(table: pa.Table) -> pa.Table:
+    """One fragment's sets with the shingles that another set holds too, and how many sets hold each.
 
+    Only the sorted shingles are held whole; all else goes batch by batch.
+    """
+    one = np.zeros(table.num_rows, bool)
+    one[np.unique(table["set_key"].to_numpy(), return_index=True)[1]] = True
+    parts = [p for p in table.filter(pa.array(one)).to_batches(max_chunksize=10_000) if p.num_rows]
+    sizes = [pc.binary_length(p["grams"]).to_numpy() // HASH_BYTES for p in parts]
+    grams, at = np.empty(sum(int(s.sum()) for s in sizes), np.int64), 0
+    for part, size in zip(parts, sizes):
+        grams[at : at + size.sum()] = unpacked(b"".join(part["grams"].to_pylist()))
+        at += size.sum()
+    grams.sort()
+    shared, others = np.unique(grams[1:][grams[1:] == grams[:-1]], return_counts=True)
+    del grams
+    # An end that no shingle reaches, so that each one finds a place.
+    shared, held = np.r_[shared, 2 ** (8 * HASH_BYTES)], np.r_[others + 1, 0].astype(np.int32)
+    out = []
+    for part, size in zip(parts, sizes):
+        found = unpacked(b"".join(part["grams"].to_pylist()))
+        place = np.searchsorted(shared, found)
+        place = np.where(shared[place] == found, place, -1)
+        left = np.add.reduceat(place >= 0, np.cumsum(size) - size, dtype=np.int64)
+        place, some = place[place >= 0], pa.array(left > 0)
+        offsets = pa.array(np.r_[0, np.cumsum(left[left > 0])].astype(np.int32))
+        lists = [pa.ListArray.from_arrays(offsets, pa.array(x[place])) for x in (shared, held)]
+        columns = [part[c].filter(some) for c in ("fragment", "set_key", "n")] + lists
+        out.append(pa.RecordBatch.from_arrays(columns, ["fragment", "set_key", "n", "grams", "held"]))
+    return pa.Table.from_batches(out)
 
-def shared_shingles(sets: DataFrame, fragments: int) -> DataFrame:
-    """Per set and fragment, the shingles that another set holds too, and how many sets hold each."""
+
+def shared_shingles(docs: DataFrame, fragments: int, words: int = WORDS) -> DataFrame:
+    """Per set and fragment, the shingles that another set holds too, and how many sets hold each.
+
+    The sets are cut from the texts again: stored, they would take more room than the texts.
+    """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         forget_words()
-        edges = np.arange(1, fragments) * (2 ** (8 * HASH_BYTES) // fragments)
+        hashes = WordHashes()
+        edges = np.arange(1, fragments, dtype=np.uint64) * np.uint64(2 ** (8 * HASH_BYTES) // fragments)
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
-                part = batch.slice(first, 500)
                 rows = []
-                for key, n, raw in zip(*(part.column(c).to_pylist() for c in ("set_key", "n_shingles", "grams"))):
-                    cuts = [0, *(np.searchsorted(unpacked(raw), edges) * HASH_BYTES).tolist(), len(raw)]
-                    rows += [(f, key, n, raw[a:b]) for f, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+                for text in batch.column(0).slice(first, 500):
+                    found = shingles(text.as_py(), hashes, words)
+                    raw = packed(found)
+                    key, cuts = set_key(raw), [0, *(np.searchsorted(found, edges) * HASH_BYTES).tolist(), len(raw)]
+                    rows += [(f, key, len(found), raw[a:b]) for f, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
                 if rows:
                     kinds = (pa.int32(), pa.int64(), pa.int64(), pa.binary())
                     yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["fragment", "set_key", "n", "grams"])
 
     def count(table: pa.Table) -> pa.Table:
         forget_words()
-        keys, one = np.unique(table["set_key"].to_numpy(), return_index=True)
-        raws = table["grams"].take(pa.array(one)).to_pylist()
-        fragment, n = table["fragment"][0].as_py(), table["n"].to_numpy()[one]
-        sizes = np.array([len(r) // HASH_BYTES for r in raws])
-        grams = unpacked(b"".join(raws))
-        del raws
-        order = np.argsort(grams, kind="stable")
-        ranked = grams[order]
-        starts = np.flatnonzero(np.r_[True, ranked[1:] != ranked[:-1]])
-        held = np.empty(len(grams), np.int32)
-        held[order] = np.repeat(np.diff(np.r_[starts, len(grams)]), np.diff(np.r_[starts, len(grams)]))
-        keep_it = held > 1
-        left = np.add.reduceat(keep_it, np.cumsum(sizes) - sizes) if len(sizes) else sizes
-        offsets = pa.array(np.r_[0, np.cumsum(left[left > 0])].astype(np.int32))
-        lists = [pa.ListArray.from_arrays(offsets, pa.array(x[keep_it])) for x in (grams, held)]
-        some = left > 0
-        return pa.table({"fragment": pa.array([fragment] * int(some.sum()), pa.int32()), "set_key": keys[some], "n": n[some], "grams": lists[0], "held": lists[1]})
+        return held_by_several(table)
 
-    parts = sets.filter("n_shingles > 0").mapInArrow(split, "fragment int, set_key long, n long, grams binary")
+    parts = docs.select("text").mapInArrow(split, "fragment int, set_key long, n long, grams binary")
     return parts.groupBy("fragment").applyInArrow(count, "fragment int, set_key long, n long, grams array<long>, held array<int>")
 
 
@@ -184,12 +209,10 @@ def duplicate_groups(docs: DataFrame, percent: int = PERCENT, words: int = WORDS
     words than a shingle are one shingle; null texts and texts without words link
     with nothing. Repeated rows stay and link with each other.
     """
-    sets = keep(shingle_sets(docs, words), "shingle_sets")
-    grams = sets.agg(F.sum("n_shingles")).first()[0] or 0
+    rows = keep(shingle_sets(docs, words), "set_keys")
+    grams = rows.agg(F.sum("n_shingles")).first()[0] or 0
     fragments = max(LEAST_FRAGMENTS, -(-grams // FRAGMENT_GRAMS))
-    every = keep(shared_shingles(sets, fragments), "shared_shingles")
-    rows = keep(sets.select("doc_id", "n_shingles", "set_key"), "set_keys")
-    drop(sets)
+    every = keep(shared_shingles(docs, fragments, words), "shared_shingles")
     # A set that links with another shares at least ``percent`` of its own shingles.
     able = every.groupBy("set_key", "n").agg(F.sum(F.size("grams")).alias("common")).filter(100 * F.col("common") >= percent * F.col("n"))
     able = keep(able, "linkable_sets")

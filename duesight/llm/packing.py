@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duesight.llm.tables import keep, read
-from duesight.llm.tokens import default_tokenizer, encoder
+from duesight.llm.tokens import MEMO_WORDS, default_tokenizer, encoder
 
 CAPACITY = 4096
 GROUPS = 24
@@ -154,7 +154,7 @@ def places(patterns: list[tuple[int, list[int]]]) -> Iterator[tuple[int, int, in
         first += n
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, remembered: int = MEMO_WORDS) -> DataFrame:
     """Encode whole texts and cut those longer than ``capacity`` ids.
 
     Returns doc_id, piece, start, length and ids (little-endian unsigned 32-bit).
@@ -162,7 +162,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> D
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = encoder(tokenizer)
+        words = encoder(tokenizer, remembered)
         for batch in batches:
             for first in range(0, batch.num_rows, 1000):
                 part = batch.slice(first, 1000)
@@ -214,9 +214,12 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, groups: int = GROUP
     )
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
-    """Every piece of ``docs`` with its ids and its place in a sequence."""
-    return pack_pieces(token_pieces(docs, tokenizer, capacity), capacity)
+def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, remembered: int = MEMO_WORDS) -> DataFrame:
+    """Every piece of ``docs`` with its ids and its place in a sequence.
+
+    Each Python worker remembers the ids of up to ``remembered`` words: more take less time and more memory.
+    """
+    return pack_pieces(token_pieces(docs, tokenizer, capacity, remembered), capacity)
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,21 +20,22 @@ class WordEncoder:
 
     Valid for tokenizers that drop white space and never merge across it, and
     that ignore case. Special tokens written in a text are ordinary text.
-    The memory is emptied when it holds ``MEMO_WORDS`` words.
+    The memory is emptied when it holds more than ``remembered`` words.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int = MEMO_WORDS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.memo: dict[bytes, bytes] = {}
+        self.remembered = remembered
 
     def encode(self, text: str | None) -> bytes:
         """The ids of ``text`` with the end id, as little-endian unsigned 32-bit integers."""
         words = (text or "").encode().lower().split()
-        if len(self.memo) > MEMO_WORDS:
+        if len(self.memo) > self.remembered:
             self.memo.clear()
         if new := list({w for w in words if w not in self.memo}):
             found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
@@ -43,9 +44,9 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> WordEncoder:
-    """One encoder per Python worker and tokenizer file."""
-    return WordEncoder(path)
+def encoder(path: str, remembered: int = MEMO_WORDS) -> WordEncoder:
+    """One encoder per Python worker, tokenizer file and size of its memory."""
+    return WordEncoder(path, remembered)
 
 
 def forget_words() -> None:
